@@ -150,7 +150,7 @@ def attach_resolution(card_postings: DataFrame, resolution: DataFrame,
     nine card attributes, ``outcome`` and any ``extra`` resolution columns.
     """
     r = resolution.select(*[F.col(c).alias("_r_" + c) for c in SIGNATURE], "outcome", "card",
-                          *extra)
+                          *[c for c in extra if c != "card"])
     own = {c: card_postings[c] for c in SIGNATURE if c != AMOUNT}
     own[AMOUNT] = X.posting_amount(card_postings["trx_amt_pln"])
     cond = [own[c].eqNullSafe(r["_r_" + c]) for c in SIGNATURE]

@@ -115,7 +115,7 @@ class ReconcilePlan:
     def card_rows(self) -> DataFrame:
         """Card-payment posting rows with card attributes, outcome, eligibility and counts."""
         return M.attach_resolution(self.card_postings, self.resolution,
-                                   extra=("eligible", "n1", "n2", "n3"))
+                                   extra=("eligible", "n1", "n2", "n3", "card"))
 
     @cached_property
     def eligible_rows(self) -> DataFrame:

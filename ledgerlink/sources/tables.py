@@ -10,6 +10,7 @@ is stored partitioned by ``due_dt``).
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,8 +48,21 @@ class TableLayout:
         name = self.names[logical]
         if self.fmt == "table":
             return spark.table(name)
-        return spark.read.format(self.fmt).options(**self.options).load(
-            f"{self.root.rstrip('/')}/{name}{self.suffix}")
+        return spark.read.format(self.fmt).options(**self.options).load(self.path(logical))
+
+    def path(self, logical: str) -> str:
+        return f"{self.root.rstrip('/')}/{self.names[logical]}{self.suffix}"
+
+    def read_stream(self, spark: SparkSession, logical: str, schema, **options) -> DataFrame:
+        """The table as a file stream. A table stored as a single file is streamed from
+        its folder, restricted to that file by name."""
+        path = self.path(logical)
+        reader = spark.readStream.schema(schema).format(self.fmt).options(**self.options, **options)
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if os.path.isfile(local):
+            folder, name = os.path.split(local.rstrip("/"))
+            return reader.option("pathGlobFilter", name).load(folder)
+        return reader.load(path)
 
 
 def as_layout(tables: TableLayout | str) -> TableLayout:
