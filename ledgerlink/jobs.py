@@ -219,8 +219,9 @@ def account_days(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
 def orphan_card_rows(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Card transactions with no card-payment posting on their account and day, 51 columns."""
     plan = plan_for(spark, tables, run_date)
-    return plan.inputs["cards"].join(C.posting_days(plan.card_postings),
-                                     ["due_dt", "acct_key", "trx_dt"], "left_anti")
+    return (plan.inputs["cards"].join(C.posting_days(plan.card_postings),
+                                      ["due_dt", "acct_key", "trx_dt"], "left_anti")
+            .select(*S.CARD_NAMES))
 
 
 # Review of the passes ---------------------------------------------------------

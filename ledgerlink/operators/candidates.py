@@ -80,14 +80,26 @@ def literal_eligibility():
     return F.col("acct_key").isNotNull() & F.col("trx_dt").isNotNull()
 
 
-def amount_groups(pruned_cards: DataFrame, keep_null_card_key: bool = False) -> DataFrame:
-    """Candidates of passes 1 and 3: card rows grouped by load date, descriptor and rounded amount.
+def card_groups(cards: DataFrame) -> DataFrame:
+    """All card rows of the load dates grouped by descriptor and rounded amount, card key or not.
 
-    ``pruned_cards`` must carry the card match fields. The four maxima are taken
-    independently and may come from different rows. Rows without a card key are
-    left out unless ``keep_null_card_key`` (as the written job does).
+    Aggregating before any join lets map-side partial aggregation collapse a
+    hot card, merchant and amount before the shuffle. ``cards`` must carry the
+    card match fields.
     """
-    rows = pruned_cards if keep_null_card_key else pruned_cards.where(F.col("dbc_key").isNotNull())
+    return _group_by_amount(cards)
+
+
+def prune_groups(groups: DataFrame, card_postings: DataFrame) -> DataFrame:
+    """Groups on an account and day of some card-payment posting of the same load date.
+
+    Equal to grouping the pruned card rows, since pruning keys are part of the
+    group key; pruning the much smaller group table is cheaper.
+    """
+    return groups.join(posting_days(card_postings), ["due_dt", "acct_key", "trx_dt"], "left_semi")
+
+
+def _group_by_amount(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("due_dt", *S.DESCRIPTOR, AMOUNT)
             .agg(F.max("trx_auth_type_cd").alias("max_trx_auth_type_cd"),
                  F.max("trx_device_cd").alias("max_trx_device_cd"),
@@ -96,6 +108,17 @@ def amount_groups(pruned_cards: DataFrame, keep_null_card_key: bool = False) ->
                  F.count(F.lit(1)).alias("n_card_rows")))
 
 
+def amount_groups(pruned_cards: DataFrame, keep_null_card_key: bool = False) -> DataFrame:
+    """Candidates of passes 1 and 3: card rows grouped by load date, descriptor and rounded amount.
+
+    ``pruned_cards`` must carry the card match fields. The four maxima are taken
+    independently and may come from different rows. Rows without a card key are
+    left out unless ``keep_null_card_key`` (as the written job does).
+    """
+    rows = pruned_cards if keep_null_card_key else pruned_cards.where(F.col("dbc_key").isNotNull())
+    return _group_by_amount(rows)
+
+
 def total_groups(groups_by_amount: DataFrame) -> DataFrame:
     """Candidates of pass 2: card rows grouped by load date and descriptor, rounded amounts summed.
 

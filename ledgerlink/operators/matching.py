@@ -65,43 +65,57 @@ def _group_card(prefix: str = "") -> Column:
                     F.col(f"{prefix}trx_dt").alias("g_trx_dt"))
 
 
+JOIN_AMOUNT = "_amount27"
+
+
 def signatures(card_postings: DataFrame) -> DataFrame:
-    """Distinct match signatures of card-payment postings, with their normalised text."""
+    """Distinct match signatures of card-payment postings, with their normalised text.
+
+    ``_amount27`` is the rounded amount widened to the type of summed amounts, so
+    pass 1 and pass 2 join on identical key expressions and share one shuffle.
+    """
     return (card_postings
             .select("due_dt", "acct_key", "value_dt", X.posting_amount("trx_amt_pln").alias(AMOUNT),
                     "title")
             .distinct()
+            .withColumn(JOIN_AMOUNT, F.col(AMOUNT).cast("decimal(27,0)"))
             .withColumn("norm_title", X.normalize_title("title"))
             .withColumn("stripped_title", X.strip_punctuation("title")))
 
 
-def pass1_by_signature(sigs: DataFrame, groups: DataFrame, text_mode: str = "contains") -> DataFrame:
-    """Per signature: ``n1`` candidates of pass 1 and ``c1``, the candidate when there is one."""
-    g = prefixed(groups, "g_").withColumn("g_card", _group_card("g_"))
-    cond = ((F.col("due_dt") == F.col("g_due_dt")) & (F.col("acct_key") == F.col("g_acct_key"))
-            & (F.col("value_dt") == F.col("g_trx_dt")) & (F.col(AMOUNT) == F.col("g_" + AMOUNT))
-            & pass1_test(text_mode, F.col("norm_title"), F.col("stripped_title"),
-                         F.col("g_trx_city_nm"), F.col("g_max_stripped_address")))
-    return (sigs.join(g.select("g_due_dt", "g_acct_key", "g_trx_dt", "g_" + AMOUNT, "g_trx_city_nm",
-                               "g_max_stripped_address", "g_card"), cond, "left")
-            .groupBy(*SIGNATURE)
-            .agg(F.count("g_card").alias("n1"), F.min("g_card").alias("c1")))
+def pass1_candidate_lists(groups: DataFrame) -> DataFrame:
+    """One row per (load date, account, day, amount) with its amount groups as an array.
+
+    The array holds one account's groups of one rounded amount on one day: its
+    length is bounded by that account's cards and merchants, not by the data.
+    """
+    cand = F.struct(F.col("trx_city_nm").alias("city"), F.col("max_stripped_address").alias("address"),
+                    _group_card().alias("card"))
+    return (groups.groupBy("due_dt", "acct_key", "trx_dt", F.col(AMOUNT).cast("decimal(27,0)").alias(JOIN_AMOUNT))
+            .agg(F.collect_list(cand).alias("cands")))
 
 
 def pass2_by_key(totals: DataFrame) -> DataFrame:
-    """Total groups reduced to one row per (due_dt, acct_key, day, sum): ``n2`` and ``c2``."""
-    return (totals.groupBy("due_dt", "acct_key", "trx_dt", "sum_amount")
-            .agg(F.count(F.lit(1)).alias("n2"), F.min(_group_card()).alias("c2"))
-            .select("due_dt", "acct_key", F.col("trx_dt").alias("value_dt"),
-                    F.col("sum_amount").alias("_p2_amount"), "n2", "c2"))
+    """Total groups reduced to one row per (load date, account, day, sum): ``n2`` and ``c2``."""
+    return (totals.groupBy("due_dt", "acct_key", "trx_dt", F.col("sum_amount").alias(JOIN_AMOUNT))
+            .agg(F.count(F.lit(1)).alias("n2"), F.min(_group_card()).alias("c2")))
 
 
 def pass3_by_account(groups: DataFrame) -> DataFrame:
-    """Amount groups reduced to one row per (due_dt, acct_key): ``n3`` and ``c3``."""
+    """Amount groups reduced to one row per (load date, account): ``n3`` and ``c3``."""
     return (groups.groupBy("due_dt", "acct_key")
             .agg(F.count(F.lit(1)).alias("n3"), F.min(_group_card()).alias("c3")))
 
 
+def activity_with_pass3(activity_days: DataFrame, groups: DataFrame) -> DataFrame:
+    """Account-days with card activity, each carrying its account's pass-3 candidates.
+
+    A posting is eligible exactly when its account-day is here, and only eligible
+    postings reach pass 3, so one join supplies both.
+    """
+    return activity_days.join(pass3_by_account(groups), ["due_dt", "acct_key"], "left")
+
+
 def outcome_expr(use_pass3: bool = True) -> Column:
     n1, n2, n3 = F.col("n1"), F.col("n2"), F.col("n3")
     o = (F.when(~F.col("eligible"), "no_card_activity")
@@ -111,35 +125,37 @@ def outcome_expr(use_pass3: bool = True) -> Column:
     return o.when((n1 >= 2) | (n2 >= 2), "ambiguous").otherwise("unmatched")
 
 
-def resolve_signatures(sigs: DataFrame, groups: DataFrame, totals: DataFrame,
-                       text_mode: str = "contains", use_pass3: bool = True) -> DataFrame:
+def _left_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Left join on (left column, right column) pairs; the right key columns are dropped."""
+    right_keys = {rc for _, rc in keys}
+    r = right.select(*[F.col(c).alias("_k_" + c) if c in right_keys else F.col(c) for c in right.columns])
+    cond = [F.col(lc) == F.col("_k_" + rc) for lc, rc in keys]
+    return left.join(r, cond, "left").drop(*["_k_" + rc for rc in right_keys])
+
+
+def resolve_signatures(sigs: DataFrame, activity3: DataFrame, candidate_lists: DataFrame,
+                       pass2: DataFrame, text_mode: str = "contains", use_pass3: bool = True) -> DataFrame:
     """Per signature: eligibility, the three candidate counts, outcome and accepted card.
 
-    ``sigs`` must carry ``eligible``. Counts are over all groups whatever earlier
-    passes found; they are 0 when there is no candidate.
+    Three many-to-one left joins and no aggregation afterwards, so adaptive
+    execution can split a skewed signature partition across tasks. Counts range
+    over all groups whatever earlier passes found and are 0 without a candidate.
     """
-    p1 = pass1_by_signature(sigs, groups, text_mode)
-    p1 = p1.select(*[F.col(c).alias("_p1_" + c) for c in SIGNATURE], "n1", "c1")
-    p2 = pass2_by_key(totals).select(
-        *[F.col(c).alias("_p2_" + c) for c in ("due_dt", "acct_key", "value_dt")],
-        "_p2_amount", "n2", "c2")
-    p3 = pass3_by_account(groups).select(
-        F.col("due_dt").alias("_p3_due_dt"), F.col("acct_key").alias("_p3_acct_key"), "n3", "c3")
-    r = sigs.select(*SIGNATURE, "eligible")
-    r = (r.join(p1, [F.col(c).eqNullSafe(F.col("_p1_" + c)) for c in SIGNATURE], "left")
-         .drop(*["_p1_" + c for c in SIGNATURE]))
-    r = (r.join(p2, (F.col("due_dt") == F.col("_p2_due_dt")) & (F.col("acct_key") == F.col("_p2_acct_key"))
-                & (F.col("value_dt") == F.col("_p2_value_dt"))
-                & (F.col(AMOUNT).cast("decimal(27,0)") == F.col("_p2_amount")), "left")
-         .drop("_p2_due_dt", "_p2_acct_key", "_p2_value_dt", "_p2_amount"))
-    r = (r.join(p3, (F.col("due_dt") == F.col("_p3_due_dt")) & (F.col("acct_key") == F.col("_p3_acct_key")),
-                "left")
-         .drop("_p3_due_dt", "_p3_acct_key"))
-    r = r.fillna(0, ["n1", "n2", "n3"])
+    day = [("due_dt", "due_dt"), ("acct_key", "acct_key"), ("value_dt", "trx_dt")]
+    r = _left_join(sigs, activity3.withColumn("_active", F.lit(True)), day)
+    r = _left_join(r, candidate_lists, day + [(JOIN_AMOUNT, JOIN_AMOUNT)])
+    hits = F.filter("cands", lambda g: pass1_test(text_mode, F.col("norm_title"), F.col("stripped_title"),
+                                                  g["city"], g["address"]))
+    r = (r.withColumn("n1", F.coalesce(F.size(hits), F.lit(0)).cast("bigint"))
+         .withColumn("c1", F.try_element_at(hits, F.lit(1))["card"]).drop("cands"))
+    r = _left_join(r, pass2, day + [(JOIN_AMOUNT, JOIN_AMOUNT)])
+    r = (r.withColumn("eligible", F.coalesce(F.col("_active"), F.lit(False)))
+         .fillna(0, ["n2", "n3"]).drop("_active"))
     outcome = outcome_expr(use_pass3)
     card = (F.when(outcome == "pass1", F.col("c1")).when(outcome == "pass2", F.col("c2"))
             .when(outcome == "pass3", F.col("c3")))
-    return r.withColumn("outcome", outcome).withColumn("card", card)
+    return r.select(*SIGNATURE, "eligible", "n1", "n2", "n3", "c1", "c2", "c3",
+                    outcome.alias("outcome"), card.alias("card"))
 
 
 def attach_resolution(card_postings: DataFrame, resolution: DataFrame,
@@ -158,15 +174,3 @@ def attach_resolution(card_postings: DataFrame, resolution: DataFrame,
     return joined.select(*card_postings.columns,
                          *[F.col("card." + n).alias(n) for n in S.CARD_ATTRIBUTE_NAMES],
                          "outcome", *extra)
-
-
-def pair_rows(left: DataFrame, groups: DataFrame, cond_builder, amount_col: str) -> DataFrame:
-    """Left-join posting rows to candidate groups, one row per pair or one NULL-padded row.
-
-    Output columns: ``crnt_acct_trx_key`` and the group's descriptor as ``g_*``
-    plus ``g_<amount_col>``.
-    """
-    g = prefixed(groups, "g_")
-    joined = left.join(g, cond_builder(left, g), "left")
-    return joined.select("crnt_acct_trx_key", *[F.col("g_" + c) for c in S.DESCRIPTOR],
-                         F.col("g_" + amount_col))

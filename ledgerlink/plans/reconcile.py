@@ -87,15 +87,27 @@ class ReconcilePlan:
 
     @cached_property
     def pruned_cards(self) -> DataFrame:
+        """Card rows on an account-day of some card-payment posting (row level, for review)."""
         return C.prune_cards(self.card_fields, self.card_postings)
 
+    @cached_property
+    def card_groups(self) -> DataFrame:
+        """All card rows grouped by descriptor and amount before any join, card key or not."""
+        return C.card_groups(self.card_fields)
+
     @cached_property
     def activity_days(self) -> DataFrame:
-        return C.card_activity_days(self.pruned_cards)
+        """Account-days with at least one card row, whatever its card key."""
+        return self.card_groups.select("due_dt", "acct_key", "trx_dt").distinct()
+
+    @cached_property
+    def pruned_groups(self) -> DataFrame:
+        """Groups on an account-day of some card-payment posting, card key or not."""
+        return C.prune_groups(self.card_groups, self.signatures)
 
     @cached_property
     def amount_groups(self) -> DataFrame:
-        return C.amount_groups(self.pruned_cards)
+        return self.pruned_groups.where(F.col("dbc_key").isNotNull())
 
     @cached_property
     def total_groups(self) -> DataFrame:
@@ -104,12 +116,14 @@ class ReconcilePlan:
     # Matching ----------------------------------------------------------------
     @cached_property
     def signatures(self) -> DataFrame:
-        return C.with_eligibility(M.signatures(self.card_postings), self.activity_days)
+        return M.signatures(self.card_postings)
 
     @cached_property
     def resolution(self) -> DataFrame:
-        return M.resolve_signatures(self.signatures, self.amount_groups, self.total_groups,
-                                    self.policy.text_mode, self.policy.use_pass3)
+        return M.resolve_signatures(
+            self.signatures, M.activity_with_pass3(self.activity_days, self.amount_groups),
+            M.pass1_candidate_lists(self.amount_groups), M.pass2_by_key(self.total_groups),
+            self.policy.text_mode, self.policy.use_pass3)
 
     @cached_property
     def card_rows(self) -> DataFrame:

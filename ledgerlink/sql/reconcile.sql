@@ -1,13 +1,13 @@
 -- The ledger of load date 2021-10-31, stated row by row: every posting row is
 -- classified, its candidates in each pass are counted directly, and the first
 -- pass with exactly one candidate supplies the card attributes.
-WITH p AS (
+WITH p AS MATERIALIZED (
   SELECT *, row_number() OVER () AS rid FROM acct_postings WHERE due_dt = DATE '2021-10-31'
 ), ty AS (
   SELECT * FROM trx_type_dict WHERE start_dt <= DATE '2021-10-31' AND end_dt >= DATE '2021-10-31'
 ), pr AS (
   SELECT * FROM product_hierarchy WHERE start_dt <= DATE '2021-10-31' AND end_dt >= DATE '2021-10-31'
-), cls AS (
+), cls AS MATERIALIZED (
   SELECT p.*, ty.cat_data_prep_cd AS cat, pr.prd_lvl4_cd AS lvl,
          row_number() OVER () AS cid
   FROM p
@@ -21,7 +21,7 @@ WITH p AS (
       WHEN cat = 'PTH' AND lvl IS NOT NULL THEN 'passthrough'
       ELSE 'unclassified' END AS route
   FROM cls
-), cp AS (
+), cp AS MATERIALIZED (
   SELECT *, round(abs(trx_amt_pln), 0) AS amt, upper(trim(title, ' ')) AS ntitle,
          translate(title, ' -*#$,.%[]''"', '') AS stitle
   FROM routed WHERE route = 'card'

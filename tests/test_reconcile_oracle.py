@@ -5,7 +5,7 @@ import pytest
 from ledgerlink import jobs
 from oracle import assert_same_rows
 
-SQL = (Path(jobs.__file__).parent / "plans" / "reconcile_ledger.sql").read_text()
+SQL = (Path(jobs.__file__).parent / "sql" / "reconcile.sql").read_text()
 
 
 @pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
