@@ -448,3 +448,17 @@ def approx_distinct_cards_per_mcc(spark, tables, run_date=DEFAULT_RUN_DATE) -> D
 def approx_amount_quantiles_by_outcome(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate median and 90th percentile of posting amounts per outcome."""
     return RP.approx_amount_quantiles(plan_for(spark, tables, run_date).ledger)
+
+
+# Prediction -------------------------------------------------------------------------
+
+def mcc_prediction_for_unresolved(spark, tables, first=None, last=None) -> DataFrame:
+    """Predicted merchant category for every unresolved card-payment posting of the range."""
+    from ledgerlink.operators import prediction
+    return prediction.predict_unresolved(reconcile_backfill(spark, tables, first, last))
+
+
+def mcc_prediction_holdout_accuracy(spark, tables, first=None, last=None) -> DataFrame:
+    """Accuracy of the category model on held-out matched postings (keys divisible by 10)."""
+    from ledgerlink.operators import prediction
+    return prediction.holdout_accuracy(reconcile_backfill(spark, tables, first, last))
