@@ -462,3 +462,38 @@ def mcc_prediction_holdout_accuracy(spark, tables, first=None, last=None) -> Dat
     """Accuracy of the category model on held-out matched postings (keys divisible by 10)."""
     from ledgerlink.operators import prediction
     return prediction.holdout_accuracy(reconcile_backfill(spark, tables, first, last))
+
+
+def _scoring_inputs(spark, tables, first=None, last=None):
+    from ledgerlink.operators import scoring
+    plan = plan_for(spark, tables, date_range(spark, tables, first, last))
+    groups_e = scoring.groups_with_evidence(plan.amount_groups, scoring.group_evidence(plan.card_fields))
+    totals_e = scoring.groups_with_evidence(plan.total_groups,
+                                            scoring.group_evidence(plan.card_fields, by_amount=False), False)
+    return plan, groups_e, totals_e
+
+
+def candidate_scoring_model(spark, tables, first=None, last=None) -> DataFrame:
+    """Tied candidates of every load date in the range, scored and ranked per posting.
+
+    The model learns from pass-1 resolutions; its training pairs are written once to
+    the shared checkpoint folder, since fitting iterates over them many times.
+    """
+    from ledgerlink.operators import scoring
+    from ledgerlink.session import shared_work_dir
+    plan, groups_e, totals_e = _scoring_inputs(spark, tables, first, last)
+    shared_work_dir(spark)
+    training = scoring.training_pairs(plan.card_rows, groups_e).checkpoint(eager=True)
+    model = scoring.fit(training)
+    return scoring.score_ties(model, scoring.tied_pairs(plan.eligible_rows, groups_e, totals_e))
+
+
+def candidate_scoring_holdout(spark, tables, first=None, last=None) -> DataFrame:
+    """How often the top-scored candidate is the accepted card, for held-out pass-1 postings
+    (keys divisible by 10) whose account, day and amount hold two or more groups."""
+    from ledgerlink.operators import scoring
+    from ledgerlink.session import shared_work_dir
+    plan, groups_e, _ = _scoring_inputs(spark, tables, first, last)
+    shared_work_dir(spark)
+    pairs = scoring.training_pairs(plan.card_rows, groups_e).checkpoint(eager=True)
+    return scoring.holdout_top1(pairs)

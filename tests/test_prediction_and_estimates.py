@@ -64,3 +64,19 @@ def test_approx_quantiles_within_one_percent_rank(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[outcome][col]]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n
+
+
+def test_candidate_scores_rank_every_tied_candidate(spark, sf01):
+    scores = jobs.candidate_scoring_model(spark, sf01)
+    ties = jobs.tied_candidates(spark, sf01).select("crnt_acct_trx_key", "pass", "g_dbc_key").distinct()
+    got = scores.where("due_dt = DATE '2021-10-31'").select("crnt_acct_trx_key", "pass", "g_dbc_key").distinct()
+    assert got.exceptAll(ties).count() == 0 and ties.exceptAll(got).count() == 0
+    for r in scores.collect():
+        assert 0.0 <= r["score"] <= 1.0 and r["rank"] >= 1
+    firsts = scores.where("rank = 1").groupBy("crnt_acct_trx_key", "due_dt", "pass").count()
+    assert firsts.where("count > 1").count() == 0
+
+
+def test_candidate_scores_pick_the_accepted_card_on_held_out_postings(spark, sf01):
+    row = jobs.candidate_scoring_holdout(spark, sf01).first()
+    assert row["n_held_out"] >= 1 and row["top1_accuracy"] >= 0.5
