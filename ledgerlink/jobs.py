@@ -373,6 +373,14 @@ def feed_volume_by_load_date(spark, tables) -> DataFrame:
         T.conform(layout.read(spark, "cards"), S.CARD_COLUMNS, "cards"))
 
 
+def feed_lag_profile(spark, tables) -> DataFrame:
+    """Rows per feed by days between purchase and load date, over all load dates."""
+    layout = T.as_layout(tables)
+    return RP.feed_lag_profile(
+        T.conform(layout.read(spark, "postings"), S.POSTING_COLUMNS, "postings"),
+        T.conform(layout.read(spark, "cards"), S.CARD_COLUMNS, "cards"))
+
+
 def late_card_misses(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Postings without card activity whose card transaction was loaded on another date."""
     plan = plan_for(spark, tables, run_date)

@@ -139,3 +139,19 @@ def ledger_coverage(postings: DataFrame, classified: DataFrame, ledger: DataFram
                       (("i", "n_input"), ("r", "n_routed"), ("l", "n_ledger"), ("d", "n_dropped"))]))
     ok = ((F.col("n_ledger") + F.col("n_dropped")) == F.col("n_routed")) & (F.col("n_routed") >= F.col("n_input"))
     return per_key.where(F.col("n_input") > 0).withColumn("ok", ok)
+
+
+def feed_lag_profile(postings: DataFrame, cards: DataFrame) -> DataFrame:
+    """Rows per feed and number of days between the purchase and the load date.
+
+    Postings are loaded some days after their value date and card rows some days
+    after their transaction date; when the two lags differ, a purchase's posting and
+    card rows land on different load dates and cannot meet in one run.
+    """
+    p = (postings.where(F.col("value_dt").isNotNull())
+         .groupBy(F.datediff("due_dt", "value_dt").cast("bigint").alias("lag_days"))
+         .agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("postings").alias("feed"), "lag_days", "n_rows"))
+    c = (cards.where(F.col("trx_dt").isNotNull())
+         .groupBy(F.datediff("due_dt", "trx_dt").cast("bigint").alias("lag_days"))
+         .agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("cards").alias("feed"), "lag_days", "n_rows"))
+    return p.unionByName(c)
