@@ -20,17 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.session import bounded_broadcast
+from ledgerlink.session import bounded_broadcast, bounded_broadcasts
 
-TYPE_COLS = ["_t_trx_cd", "_t_sys_cd", "cat_data_prep_cd", "type_start_dt", "_t_end_dt"]
-PRODUCT_COLS = ["_p_prd_key", "_p_sys_cd", "prd_lvl4_cd", "product_start_dt", "_p_end_dt"]
-
-
-def lookup_type(postings: DataFrame, trx_types: DataFrame) -> DataFrame:
+def lookup_type(postings: DataFrame, trx_types: DataFrame, checked: bool = False) -> DataFrame:
     """Left-join each posting to its type versions valid on its ``due_dt``.
 
-    Adds ``cat_data_prep_cd`` and ``type_start_dt`` (both NULL without a match).
-    A posting matching k versions appears k times.
+    Adds ``cat_data_prep_cd`` and ``type_start_dt`` (both NULL without a match); a
+    posting matching k versions appears k times. ``checked``: the caller has already
+    decided whether ``trx_types`` is broadcast.
     """
     t = trx_types.select(
         F.col("trx_cd").alias("_t_trx_cd"), F.col("sys_cd").alias("_t_sys_cd"),
@@ -38,14 +35,15 @@ def lookup_type(postings: DataFrame, trx_types: DataFrame) -> DataFrame:
         F.col("end_dt").alias("_t_end_dt"))
     cond = ((F.col("trx_cd") == F.col("_t_trx_cd")) & (F.col("sys_cd") == F.col("_t_sys_cd"))
             & F.col("due_dt").between(F.col("type_start_dt"), F.col("_t_end_dt")))
-    return (postings.join(bounded_broadcast(t), cond, "left")
+    return (postings.join(t if checked else bounded_broadcast(t), cond, "left")
             .drop("_t_trx_cd", "_t_sys_cd", "_t_end_dt"))
 
 
-def lookup_product(postings: DataFrame, products: DataFrame) -> DataFrame:
+def lookup_product(postings: DataFrame, products: DataFrame, checked: bool = False) -> DataFrame:
     """Left-join each posting to its product versions valid on its ``due_dt``.
 
     Adds ``prd_lvl4_cd`` and ``product_start_dt`` (both NULL without a match).
+    ``checked``: the caller has already decided whether ``products`` is broadcast.
     """
     p = products.select(
         F.col("prd_key").alias("_p_prd_key"), F.col("sys_cd").alias("_p_sys_cd"),
@@ -53,7 +51,7 @@ def lookup_product(postings: DataFrame, products: DataFrame) -> DataFrame:
         F.col("end_dt").alias("_p_end_dt"))
     cond = ((F.col("prd_key") == F.col("_p_prd_key")) & (F.col("sys_cd") == F.col("_p_sys_cd"))
             & F.col("due_dt").between(F.col("product_start_dt"), F.col("_p_end_dt")))
-    return (postings.join(bounded_broadcast(p), cond, "left")
+    return (postings.join(p if checked else bounded_broadcast(p), cond, "left")
             .drop("_p_prd_key", "_p_sys_cd", "_p_end_dt"))
 
 
@@ -69,7 +67,8 @@ def route_expr(category="cat_data_prep_cd", level="prd_lvl4_cd"):
 def classify(postings: DataFrame, products: DataFrame, trx_types: DataFrame) -> DataFrame:
     """Postings with ``cat_data_prep_cd``, ``prd_lvl4_cd``, the two version start
     dates and ``route``; one row per combination of matching versions."""
-    looked = lookup_type(lookup_product(postings, products), trx_types)
+    products, trx_types = bounded_broadcasts([products, trx_types])
+    looked = lookup_type(lookup_product(postings, products, checked=True), trx_types, checked=True)
     return looked.withColumn("route", route_expr())
 
 

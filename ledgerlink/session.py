@@ -37,6 +37,7 @@ def build_session(master: str = "local[*]", app: str = "ledgerlink",
     """Build (or reuse) a session with the recommended settings, UI off."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
@@ -78,6 +79,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROW
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
     returned unchanged and the planner falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return bounded_broadcasts([df], max_rows)[0]
+
+
+def bounded_broadcasts(frames: list[DataFrame], max_rows: int = DIMENSION_BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several frames, proving all bounds in one Spark job."""
+    probes = [f.limit(max_rows + 1).select(F.lit(i).alias("_frame")) for i, f in enumerate(frames)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["_frame"]: r["n"] for r in union.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(f) if counts.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
