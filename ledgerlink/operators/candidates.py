@@ -60,11 +60,6 @@ def card_account_days(pruned_cards: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("dbc_key").isNull(), 1)).alias("n_null_dbc")))
 
 
-def card_activity_days(pruned_cards: DataFrame) -> DataFrame:
-    """Distinct (due_dt, acct_key, trx_dt) holding at least one card row, whatever its card key."""
-    return pruned_cards.select("due_dt", "acct_key", "trx_dt").distinct()
-
-
 def with_eligibility(card_postings: DataFrame, activity_days: DataFrame) -> DataFrame:
     """Add ``eligible``: a card row of the same load date exists on the posting's account
     and value date. False when either key is NULL."""

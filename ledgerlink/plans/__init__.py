@@ -1,0 +1 @@
+"""Composed plans: the reconciliation, the literal preset and the backfill runner."""

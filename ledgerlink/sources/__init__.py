@@ -1,0 +1 @@
+"""Readers of the inputs and the ledger sink."""
