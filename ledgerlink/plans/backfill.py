@@ -62,3 +62,13 @@ def run_reconcile(spark: SparkSession, tables, run_date, ledger_path: str, audit
     """Reconcile one load date and replace its ledger partition and audit counts."""
     plan = ReconcilePlan(T.load_inputs(spark, tables, run_date), policy)
     L.commit_dates(plan.ledger, RP.outcome_counts_by_date(plan.outcomes), ledger_path, audit_path, fmt)
+
+
+def write_passthrough(spark: SparkSession, tables, run_date, ledger_path: str, fmt: str = "parquet") -> None:
+    """Write the passthrough rows of one load date as its ledger partition.
+
+    The first write stage on its own: the partition is replaced, so a rerun leaves
+    one copy, and a later full run of the date replaces it with the whole ledger.
+    """
+    plan = ReconcilePlan(T.load_inputs(spark, tables, run_date))
+    L.write_partitions(plan.passthrough_ledger, ledger_path, fmt)

@@ -32,6 +32,25 @@ def test_reconcile_round_trip_and_rerun_replaces_partition(spark, sf001, tmp_pat
     assert audit == {r["outcome"]: r["n_rows"] for r in jobs.outcome_audit(spark, sf001).collect()}
 
 
+def test_passthrough_stage_rerun_does_not_duplicate(spark, sf001, tmp_path):
+    ledger_path = str(tmp_path / "ledger")
+    backfill.write_passthrough(spark, sf001, "2021-10-31", ledger_path)
+    backfill.write_passthrough(spark, sf001, "2021-10-31", ledger_path)
+    assert same(L.read_ledger(spark, ledger_path), jobs.passthrough_ledger(spark, sf001))
+    backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, str(tmp_path / "audit"))
+    assert same(L.read_ledger(spark, ledger_path), jobs.reconcile(spark, sf001))
+
+
+def test_policy_runs_replace_the_partition(spark, sf001, tmp_path):
+    from ledgerlink.plans.reconcile import Policy
+    ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
+    backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path)
+    backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path, Policy(use_pass3=False))
+    assert same(L.read_ledger(spark, ledger_path), jobs.reconcile_without_pass3(spark, sf001))
+    backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path, Policy(text_mode="like"))
+    assert same(L.read_ledger(spark, ledger_path), jobs.reconcile_like_mode(spark, sf001))
+
+
 def test_rerun_of_one_date_leaves_other_dates(spark, sf001, tmp_path):
     ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
     backfill.run_backfill(spark, sf001, ledger_path, audit_path, "2021-10-29", "2021-10-31", dates_per_job=3)
