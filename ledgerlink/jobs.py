@@ -76,6 +76,12 @@ def reconcile_without_pass3(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFra
     return plan_for(spark, tables, run_date, Policy(use_pass3=False)).ledger
 
 
+def reconcile_literal(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """The original job's four appends for one load date, tagged with their write stage."""
+    from ledgerlink.plans.literal import reconcile_literal as literal_plan
+    return literal_plan(T.load_inputs(spark, tables, run_date))
+
+
 def reconcile_backfill(spark, tables, first=None, last=None) -> DataFrame:
     """The ledgers of every load date in a range, computed as one plan keyed by ``due_dt``."""
     return plan_for(spark, tables, date_range(spark, tables, first, last)).ledger
