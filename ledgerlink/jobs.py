@@ -388,12 +388,19 @@ def feed_lag_profile(spark, tables) -> DataFrame:
 
 
 def late_card_misses(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Postings without card activity whose card transaction was loaded on another date."""
+    """Postings without card activity whose card transaction was loaded on another date.
+
+    The misses' account-days filter the card table first (a semi join, broadcast by
+    adaptive execution while the misses are few), so only matching card rows of
+    other load dates are aggregated.
+    """
     plan = plan_for(spark, tables, run_date)
     misses = plan.card_rows.where((F.col("outcome") == "no_card_activity")
                                   & F.col("acct_key").isNotNull() & F.col("value_dt").isNotNull())
+    days = misses.select("acct_key", F.col("value_dt").alias("trx_dt")).distinct()
     cards = T.conform(T.as_layout(tables).read(spark, "cards"), S.CARD_COLUMNS, "cards")
     other = (cards.where(F.col("due_dt") != F.lit(T.to_date(run_date)))
+             .join(days, ["acct_key", "trx_dt"], "left_semi")
              .groupBy("acct_key", F.col("trx_dt").alias("value_dt"))
              .agg(F.min("due_dt").alias("first_card_due_dt"), F.max("due_dt").alias("last_card_due_dt"),
                   F.count(F.lit(1)).alias("n_card_rows")))
