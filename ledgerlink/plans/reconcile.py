@@ -97,8 +97,9 @@ class ReconcilePlan:
 
     @cached_property
     def activity_days(self) -> DataFrame:
-        """Account-days with at least one card row, whatever its card key."""
-        return self.card_groups.select("due_dt", "acct_key", "trx_dt").distinct()
+        """Account-days of card-payment postings holding at least one card row, whatever its
+        card key (postings are only ever looked up on their own account-day)."""
+        return self.pruned_groups.select("due_dt", "acct_key", "trx_dt").distinct()
 
     @cached_property
     def pruned_groups(self) -> DataFrame:
