@@ -77,7 +77,7 @@ def reconcile_without_pass3(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFra
 
 
 def reconcile_literal(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """The original job's four appends for one load date, tagged with their write stage."""
+    """The legacy job's four appends for one load date, tagged with their write stage."""
     from ledgerlink.plans.literal import reconcile_literal as literal_plan
     return literal_plan(T.load_inputs(spark, tables, run_date))
 
@@ -189,7 +189,7 @@ def card_eligibility(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
 
 
 def card_eligibility_literal(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Eligibility as the written job decides it: own account and transaction date present."""
+    """Eligibility as the legacy job decides it: own account and transaction date present."""
     return plan_for(spark, tables, run_date).card_postings.select(
         "crnt_acct_trx_key", "acct_key", "trx_dt", "value_dt", C.literal_eligibility().alias("eligible"))
 
@@ -273,7 +273,7 @@ def tied_candidates(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
 
 
 def pass_key_sets(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Matched, ambiguous and missed posting keys per pass, counting pairs as the written job does."""
+    """Matched, ambiguous and missed posting keys per pass, counting pairs as the legacy job does."""
     return RV.pass_key_sets(plan_for(spark, tables, run_date).eligible_rows)
 
 

@@ -71,7 +71,7 @@ def with_eligibility(card_postings: DataFrame, activity_days: DataFrame) -> Data
 
 
 def literal_eligibility():
-    """Eligibility as the written job computes it: own account and own transaction date present."""
+    """Eligibility as the legacy job computes it: own account and own transaction date present."""
     return F.col("acct_key").isNotNull() & F.col("trx_dt").isNotNull()
 
 
@@ -108,7 +108,7 @@ def amount_groups(pruned_cards: DataFrame, keep_null_card_key: bool = False) ->
 
     ``pruned_cards`` must carry the card match fields. The four maxima are taken
     independently and may come from different rows. Rows without a card key are
-    left out unless ``keep_null_card_key`` (as the written job does).
+    left out unless ``keep_null_card_key`` (as the legacy job does).
     """
     rows = pruned_cards if keep_null_card_key else pruned_cards.where(F.col("dbc_key").isNotNull())
     return _group_by_amount(rows)

@@ -1,5 +1,5 @@
 """Review views of the matching passes: the pairs each pass considers, candidate
-counts, ties and the key sets the written job builds.
+counts, ties and the key sets the legacy job builds.
 
 These are for inspecting the cascade. Pair views emit one row per (posting,
 candidate); the ledger itself never materialises pairs.

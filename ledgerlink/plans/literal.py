@@ -1,6 +1,6 @@
 """The job exactly as originally written, for comparison with the intended cascade.
 
-The written job appends four stages to the ledger:
+The legacy job appends four stages to the ledger:
 
 * W1: passthrough postings, without card attributes;
 * W2: card postings whose key has two or more pass-2 pair rows, once per pair row
@@ -13,7 +13,7 @@ The written job appends four stages to the ledger:
 Its other rules: eligibility is the posting's own account and transaction date
 being present; groups keep card rows without a card key; pair rows are counted
 per posting key, so a key delivered twice counts twice. The pass-1 pairs are
-computed by the written job but never influence what it writes, so they are not
+computed by the legacy job but never influence what it writes, so they are not
 computed here.
 
 Pair counts per key are derived from per-row candidate counts (a row with no

@@ -33,7 +33,7 @@ class Policy:
 
     ``text_mode``: ``"contains"`` (the title contains the trimmed city and the
     stripped address contains the stripped title, neither empty) or ``"like"``
-    (the same operands as LIKE patterns, as the written job tests them).
+    (the same operands as LIKE patterns, as the legacy job tests them).
     ``use_pass3``: whether the weak account-only third pass may accept a card.
     """
 
