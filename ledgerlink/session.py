@@ -46,25 +46,33 @@ def build_session(master: str = "local[*]", app: str = "ledgerlink",
     return spark
 
 
+LOCAL_WORK_DIR_KEY = "ledgerlink.local.work.dir"
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and staging tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh temporary folder of its own; a cluster
-    session without it is refused, since a machine-local folder would not be
-    visible to other executors.
+    The cluster names it in ``spark.checkpoint.dir`` (or the application set the
+    SparkContext's checkpoint folder). Only a local-mode session without either
+    gets a fresh temporary folder of its own; a cluster session without one is
+    refused, since a machine-local folder would not be visible to other executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    remembered = spark.conf.get(LOCAL_WORK_DIR_KEY, None)
+    if remembered:
+        return remembered
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     local = tempfile.mkdtemp(prefix="ledgerlink-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    spark.conf.set(LOCAL_WORK_DIR_KEY, local)
+    sc.setCheckpointDir(local)
     return local
 
 

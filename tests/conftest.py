@@ -12,10 +12,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", app="ledgerlink-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", checkpoints)
-        session.sparkContext.setCheckpointDir(checkpoints)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
