@@ -1,9 +1,11 @@
 """Command line for the write jobs, for use with ``spark-submit``.
 
-    spark-submit -m ledgerlink reconcile --tables PATH --date 2021-10-31 --ledger PATH --audit PATH
-    spark-submit -m ledgerlink backfill --tables PATH --ledger PATH --audit PATH [--first D] [--last D]
-    spark-submit -m ledgerlink check --tables PATH --date D [--max CHECK=N ...]
-    spark-submit -m ledgerlink stream --tables PATH --work PATH [--once]
+    spark-submit --py-files ledgerlink.zip ledgerlink/__main__.py COMMAND ...
+
+    reconcile --tables PATH --date 2021-10-31 --ledger PATH --audit PATH
+    backfill  --tables PATH --ledger PATH --audit PATH [--first D] [--last D]
+    check     --tables PATH --date D [--max CHECK=N ...]
+    stream    --tables PATH --work PATH [--once]
 
 The session comes from the launcher (``SparkSession.builder.getOrCreate()``); on a
 cluster set ``spark.checkpoint.dir`` to a shared folder.
