@@ -1,4 +1,4 @@
-"""The job exactly as originally written, for comparison with the intended cascade.
+"""The legacy job's rules applied exactly, for comparison with the intended cascade.
 
 The legacy job appends four stages to the ledger:
 
