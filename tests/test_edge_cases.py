@@ -9,6 +9,8 @@ import fixture_cases as FX
 from ledgerlink.operators import reports as RP
 from ledgerlink.plans.literal import reconcile_literal
 from ledgerlink.plans.reconcile import Policy, ReconcilePlan
+from ledgerlink.sources import tables as T
+from oracle import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,16 @@ def test_repeated_posting_rows_repeat_in_the_ledger(spark):
     counts = {r[0]: r[1] for r in ledger.groupBy("crnt_acct_trx_key").count().collect()}
     assert counts[6] == 2 and counts[10] == 2 and counts[7] == 1
     assert ledger.where((F.col("crnt_acct_trx_key") == 6) & (F.col("outcome") == "pass1")).count() == 2
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_result_does_not_depend_on_partitioning_or_order(spark, sf001, partitions):
+    base = T.load_inputs(spark, sf001, "2021-10-31")
+    shuffled = {name: df.repartition(partitions).orderBy(F.rand(seed=partitions)) for name, df in base.items()}
+    assert spark_rows(ReconcilePlan(shuffled).ledger) == spark_rows(ReconcilePlan(base).ledger)
+
+
+def test_every_routed_row_gets_exactly_one_outcome(spark, sf001):
+    plan = ReconcilePlan(T.load_inputs(spark, sf001, "2021-10-31"))
+    assert plan.outcomes.count() == plan.classified.count()
+    assert plan.outcomes.where(F.col("outcome").isNull()).count() == 0
