@@ -5,9 +5,11 @@ Every job takes a session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlink.llm import quality, toxicity
+from ledgerlink.llm import decontaminate, personal_data, quality, simhash, toxicity
+from ledgerlink.llm.marks import amount, listed
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -22,3 +24,24 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learned from ``labels``."""
     return toxicity.document_toxicity(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group of every document: shingles of three words, at most three differing bits."""
+    return simhash.near_duplicates(read(spark, tables, "documents"), shingle_words=3, max_distance=3)
+
+
+def _digest(marks: Column) -> Column:
+    return F.sha2(listed(marks), 256)
+
+
+def personal_data_marks(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: how much the rules find per kind, a digest of that, and all marks."""
+    found = personal_data.find_personal_data(read(spark, tables, "documents"))
+    return found.select("doc_id", *(amount(F.col("known"), k).alias(f"n_{k}") for k in personal_data.KINDS),
+                        _digest(F.col("known")).alias("base_sha256"), listed(F.col("marks")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and edit distance."""
+    return decontaminate.benchmark_matches(read(spark, tables, "documents"), read(spark, tables, "benchmark"))

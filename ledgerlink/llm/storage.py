@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all machines of a cluster share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerlink.session import fresh_subdir
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back.
+
+    The result no longer depends on earlier stages, so a lost executor costs at
+    most a reread, and nothing before it is computed twice.
+    """
+    path = fresh_subdir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
