@@ -8,9 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm import decontaminate, personal_data, quality, simhash, toxicity
+from ledgerlink.llm import decontaminate, personal_data, pieces, quality, secrets, simhash, toxicity, url_filter
 from ledgerlink.llm.marks import amount, listed
 
+# Verdicts for hosts, their subdomains and paths below; the longest fitting rule counts.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
@@ -42,6 +51,24 @@ def personal_data_marks(spark: SparkSession, tables: str) -> DataFrame:
                         _digest(F.col("known")).alias("base_sha256"), listed(F.col("marks")).alias("spans"))
 
 
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to allow or block the address of every page."""
+    return url_filter.judge_urls(read(spark, tables, "pages"), URL_RULES)
+
+
+def secret_marks(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: how much the rules find per kind, a digest of that, and all marks."""
+    docs = read(spark, tables, "documents")
+    found = secrets.find_secrets(docs, secrets.fit_tagger(docs))
+    return found.select("doc_id", *(amount(F.col("known"), k).alias(f"n_{k}") for k in secrets.KINDS),
+                        _digest(F.col("known")).alias("base_sha256"), listed(F.col("marks")).alias("spans"))
+
+
+def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as ids of SentencePiece pieces, and whether decoding gives it back."""
+    return pieces.encode(read(spark, tables, "documents"), pieces.load_vocabulary())
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and edit distance."""
     return decontaminate.benchmark_matches(read(spark, tables, "documents"), read(spark, tables, "benchmark"))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4_000_000
 
@@ -86,7 +87,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out ^ (out >> np.uint64(32))
 
 
-def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
               keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Apply ``work`` to slices of the key columns and ``text`` (null texts read as empty)."""
 
