@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm import decontaminate, personal_data, pieces, quality, secrets, simhash, toxicity, url_filter
+from ledgerlink.llm import decontaminate, passages, personal_data, pieces, quality, secrets, simhash, toxicity, url_filter
 from ledgerlink.llm.marks import amount, listed
 
 # Verdicts for hosts, their subdomains and paths below; the longest fitting rule counts.
@@ -40,6 +40,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, tables, "documents"), shingle_words=3, max_distance=3)
 
 
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document holds too, at least 80% alike."""
+    return passages.repeated_passages(read(spark, tables, "documents"))
+
+
 def _digest(marks: Column) -> Column:
     return F.sha2(listed(marks), 256)
 
