@@ -30,11 +30,22 @@ def outcome_audit(outcomes: DataFrame) -> DataFrame:
                     F.coalesce("n_keys", F.lit(0)).alias("n_keys")))
 
 
+def complete_counts(counted: DataFrame) -> DataFrame:
+    """Counts per load date and outcome (``n_rows``) with zeros for the outcomes a date lacks."""
+    every = _every_outcome(counted, ["due_dt"])
+    return (every.join(counted, ["due_dt", "outcome"], "left")
+            .select("due_dt", "outcome", F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
+
+
 def outcome_counts_by_date(outcomes: DataFrame) -> DataFrame:
     """Rows per load date and outcome, zero counts included, for dates with any routed row."""
-    counted = outcomes.groupBy("due_dt", "outcome").agg(F.count(F.lit(1)).alias("n"))
-    return (_every_outcome(counted, ["due_dt"]).join(counted, ["due_dt", "outcome"], "left")
-            .select("due_dt", "outcome", F.coalesce("n", F.lit(0)).alias("n_rows")))
+    return complete_counts(outcomes.groupBy("due_dt", "outcome").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def dropped_counts(classified: DataFrame) -> DataFrame:
+    """Rows per load date that routing drops, by reason."""
+    return (classified.where(F.col("route").isin("technical", "unclassified"))
+            .groupBy("due_dt", F.col("route").alias("outcome")).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def account_outcome_summary(ledger: DataFrame) -> DataFrame:
@@ -103,15 +114,15 @@ def feed_volume_by_load_date(postings: DataFrame, cards: DataFrame) -> DataFrame
                     F.coalesce("n_card_keys", F.lit(0)).alias("n_card_keys"), "card_abs_amount"))
 
 
-def approx_distinct_cards_per_mcc(cards: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimate of distinct cards per merchant category (HyperLogLog++).
+def approx_distinct_cards_per_mcc(cards: DataFrame, precision: int = 14) -> DataFrame:
+    """Rows and an estimate of distinct cards per merchant category.
 
-    At ``rsd=0.01`` the standard error is 1%, so estimates fall well inside a 5%
-    relative band; a category without any card key estimates exactly 0.
+    A HyperLogLog sketch of ``2 ** precision`` registers errs by under 1% on large
+    groups and counts small ones exactly; a category without any card key gives 0.
     """
     return (cards.groupBy("mcc_cd")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("dbc_key", rsd).cast("double").alias("approx_cards")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("dbc_key", precision)), F.lit(0)).cast("double").alias("approx_cards")))
 
 
 def approx_amount_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:

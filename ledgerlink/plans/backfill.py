@@ -36,39 +36,47 @@ def consecutive_runs(dates: list, max_len: int) -> list[list]:
     return runs
 
 
-def run_backfill(spark: SparkSession, tables, ledger_path: str, audit_path: str,
+def commit(plan: ReconcilePlan, dates: list, ledger: L.Sink | str, audit: L.Sink | str) -> None:
+    """Write the ledger of ``dates`` and close them; the plan runs once."""
+    L.commit_dates(plan.ledger, RP.dropped_counts(plan.classified), dates, ledger, audit)
+
+
+def run_backfill(spark: SparkSession, tables, ledger: L.Sink | str, audit: L.Sink | str,
                  first=None, last=None, policy: Policy = DEFAULT_POLICY, dates_per_job: int = 1,
-                 rerun: bool = False, fmt: str = "parquet") -> list:
+                 rerun: bool = False) -> list:
     """Reconcile every posting load date in [first, last] that is not yet committed.
 
-    Returns the dates committed by this call.
+    Returns the dates committed by this call. A rerun also redoes committed dates, and
+    those of the range that have lost all their postings since.
     """
     from ledgerlink.jobs import date_range
     dates = date_range(spark, tables, first, last)
-    todo = load_dates_with_postings(spark, tables, dates)
-    if not rerun:
-        done = L.committed_dates(spark, audit_path, fmt)
-        todo = [d for d in todo if d not in done]
+    todo = set(load_dates_with_postings(spark, tables, dates))
+    done = L.committed_dates(spark, audit)
+    todo = todo | {d for d in done if dates.first <= d <= dates.last} if rerun else todo - done
     committed = []
-    for run in consecutive_runs(todo, dates_per_job):
-        plan = ReconcilePlan(T.load_inputs(spark, tables, (run[0], run[-1])), policy)
-        L.commit_dates(plan.ledger, RP.outcome_counts_by_date(plan.outcomes), ledger_path, audit_path, fmt)
+    for run in consecutive_runs(sorted(todo), dates_per_job):
+        commit(ReconcilePlan(T.load_inputs(spark, tables, (run[0], run[-1])), policy), run, ledger, audit)
         committed.extend(run)
     return committed
 
 
-def run_reconcile(spark: SparkSession, tables, run_date, ledger_path: str, audit_path: str,
-                  policy: Policy = DEFAULT_POLICY, fmt: str = "parquet") -> None:
+def run_reconcile(spark: SparkSession, tables, run_date, ledger: L.Sink | str, audit: L.Sink | str,
+                  policy: Policy = DEFAULT_POLICY) -> None:
     """Reconcile one load date and replace its ledger partition and audit counts."""
-    plan = ReconcilePlan(T.load_inputs(spark, tables, run_date), policy)
-    L.commit_dates(plan.ledger, RP.outcome_counts_by_date(plan.outcomes), ledger_path, audit_path, fmt)
+    commit(ReconcilePlan(T.load_inputs(spark, tables, run_date), policy), [T.to_date(run_date)], ledger, audit)
 
 
-def write_passthrough(spark: SparkSession, tables, run_date, ledger_path: str, fmt: str = "parquet") -> None:
+def write_passthrough(spark: SparkSession, tables, run_date, ledger: L.Sink | str, audit: L.Sink | str | None = None) -> None:
     """Write the passthrough rows of one load date as its ledger partition.
 
     The first write stage on its own: the partition is replaced, so a rerun leaves
-    one copy, and a later full run of the date replaces it with the whole ledger.
+    one copy, and a later full run of the date replaces it with the whole ledger. With
+    ``audit`` the date counts as unfinished from now on, so that a backfill redoes it.
     """
-    plan = ReconcilePlan(T.load_inputs(spark, tables, run_date))
-    L.write_partitions(plan.passthrough_ledger, ledger_path, fmt)
+    date = T.to_date(run_date)
+    if audit is not None:
+        L.open_dates(spark, audit, [date])
+    sink = L.as_sink(ledger)
+    sink.empty(spark, [date])
+    sink.replace(ReconcilePlan(T.load_inputs(spark, tables, run_date)).passthrough_ledger)

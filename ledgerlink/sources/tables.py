@@ -35,20 +35,24 @@ class TableLayout:
     """Where the inputs live.
 
     ``root`` is a folder holding one dataset per table (``<root>/<name><suffix>``).
-    With ``fmt="table"`` the names are catalog tables and ``root`` is ignored.
+    With ``fmt="table"`` the names are catalog tables or views and ``root`` is ignored.
+    Without ``root`` a source is addressed by ``fmt`` and options alone.
+    ``options`` go to every reader and ``own_options`` to that of one table, unchanged.
     """
 
-    root: str
+    root: str | None = None
     fmt: str = "parquet"
     suffix: str = ".parquet"
     names: dict = field(default_factory=lambda: dict(DEFAULT_TABLE_NAMES))
     options: dict = field(default_factory=dict)
+    own_options: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession, logical: str) -> DataFrame:
         name = self.names[logical]
         if self.fmt == "table":
             return spark.table(name)
-        return spark.read.format(self.fmt).options(**self.options).load(self.path(logical))
+        reader = spark.read.format(self.fmt).options(**self.options, **self.own_options.get(logical, {}))
+        return reader.load() if self.root is None else reader.load(self.path(logical))
 
     def path(self, logical: str) -> str:
         return f"{self.root.rstrip('/')}/{self.names[logical]}{self.suffix}"

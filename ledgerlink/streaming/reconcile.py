@@ -5,16 +5,15 @@ rows. Each micro-batch:
 
 1. stages its postings and card rows (partitioned by ``batch_id`` and
    ``due_dt``; a replayed batch overwrites the same partitions);
-2. records, per feed, the greatest load date it delivered;
-3. closes every staged posting load date D that both feeds have moved past
-   (each has delivered a row with a later ``due_dt``) and that has no audit
-   partition yet: the batch reconciliation plan runs over the staged rows of
-   the closed dates and commits their ledger and audit partitions.
-
-When the input ends, the remaining staged dates are closed too. Ledger writes
-replace whole date partitions, so a restart that replays a batch re-emits a
-date with identical rows instead of repeating them; progress lives in the
-streaming checkpoint and the staging folder.
+2. notes which load dates it delivered for which feed;
+3. closes every posting load date D that both feeds have moved past (each has
+   delivered a row with a later ``due_dt``): the batch reconciliation plan runs over
+   D's staged rows and commits its ledger and audit partitions.
+
+A date is written once, unless rows for it arrive after it was closed; then it is
+reconciled again with them and its partitions are replaced. When the input ends, the
+remaining dates are closed too. A restart that replays a batch gives the same
+partitions again; progress lives in the streaming checkpoint and the staging folder.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from ledgerlink import schemas as S
-from ledgerlink.operators import reports as RP
+from ledgerlink.plans.backfill import commit
 from ledgerlink.plans.reconcile import DEFAULT_POLICY, Policy, ReconcilePlan
 from ledgerlink.sources import ledger as L
 from ledgerlink.sources import tables as T
@@ -42,6 +41,7 @@ class StreamReconciler:
         self.source_options: dict = {}
         self.staging = os.path.join(work_dir, "staging")
         self.progress = os.path.join(work_dir, "progress")
+        self.closed = os.path.join(work_dir, "closed")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
         self.ledger_path = os.path.join(work_dir, "ledger")
         self.audit_path = os.path.join(work_dir, "audit")
@@ -67,54 +67,52 @@ class StreamReconciler:
             rows = batch.where(F.col("feed") == feed).select(f"{col}.*").withColumn("batch_id", F.lit(batch_id))
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "due_dt").parquet(os.path.join(self.staging, feed)))
-        (batch.groupBy("feed").agg(F.max("due_dt").alias("max_due_dt")).withColumn("batch_id", F.lit(batch_id))
+        (batch.select("feed", "due_dt").distinct().withColumn("batch_id", F.lit(batch_id)).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.progress))
 
-    def _staged(self, feed: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.staging, feed)).drop("batch_id")
-        except Exception:  # nothing staged for this feed yet
-            return None
-
-    def frontier(self):
-        """The least, over both feeds, of the greatest load date each has delivered."""
-        try:
-            prog = self.spark.read.parquet(self.progress)
-        except Exception:
-            return None
-        rows = prog.groupBy("feed").agg(F.max("max_due_dt").alias("m")).collect()
-        seen = {r["feed"]: r["m"] for r in rows}
-        if "postings" not in seen or "cards" not in seen:
-            return None
-        return min(seen["postings"], seen["cards"])
+    def deliveries(self) -> dict[str, dict]:
+        """Per feed, the batches that delivered each load date: a few values per batch and date."""
+        noted = L.Sink(self.progress).read(self.spark)
+        found: dict[str, dict] = {"postings": {}, "cards": {}}
+        for r in [] if noted is None else noted.distinct().collect():
+            found[r.feed].setdefault(r.due_dt, []).append(r.batch_id)
+        return found
+
+    def _closed_after(self) -> dict:
+        """The last batch whose rows the ledger of each closed date holds."""
+        noted = L.Sink(self.closed).read(self.spark)
+        return {} if noted is None else {r.due_dt: r.batch_id for r in noted.collect()}
+
+    def _staged(self, feed: str, schema, delivered: dict, dates: list) -> DataFrame:
+        """The staged rows of ``dates``, read from their own partitions only."""
+        folder = os.path.join(self.staging, feed)
+        parts = [f"{folder}/batch_id={b}/due_dt={d}" for d in dates for b in delivered.get(d, ())]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.option("basePath", folder).parquet(*parts).select(*schema.names)
 
     def close(self, input_ended: bool = False) -> list:
-        """Reconcile and commit every staged posting date that can be closed."""
-        postings = self._staged("postings")
-        if postings is None:
-            return []
-        cards = self._staged("cards")
-        limit = None if input_ended else self.frontier()
-        if limit is None and not input_ended:
+        """Reconcile and commit every posting date that can be closed and isn't, or has new rows since."""
+        delivered = self.deliveries()
+        postings, cards = delivered["postings"], delivered["cards"]
+        if not postings or not (cards or input_ended):
             return []
-        staged_dates = {r["due_dt"] for r in postings.select("due_dt").distinct().collect()}
-        done = L.committed_dates(self.spark, self.audit_path)
-        closing = sorted(d for d in staged_dates - done if input_ended or d < limit)
+        limit = None if input_ended else min(max(postings), max(cards))
+        latest = {d: max(postings[d] + cards.get(d, [])) for d in postings}
+        closed = self._closed_after()
+        closing = sorted(d for d in postings if (input_ended or d < limit) and latest[d] > closed.get(d, -1))
         if not closing:
             return []
         dates = T.LoadDates(closing[0], closing[-1])
-        keep = F.col("due_dt").isin(*closing)
-        if cards is None:
-            cards = self.spark.createDataFrame([], S.CARD_SCHEMA)
         inputs = {
-            "postings": postings.where(keep).select(*S.POSTING_NAMES),
-            "cards": cards.where(keep).select(*S.CARD_NAMES),
+            "postings": self._staged("postings", S.POSTING_SCHEMA, postings, closing),
+            "cards": self._staged("cards", S.CARD_SCHEMA, cards, closing),
             "products": T.load_products_as_of(self.spark, self.layout, dates),
             "trx_types": T.load_trx_types_as_of(self.spark, self.layout, dates),
         }
-        plan = ReconcilePlan(inputs, self.policy)
-        L.commit_dates(plan.ledger, RP.outcome_counts_by_date(plan.outcomes), self.ledger_path, self.audit_path)
+        commit(ReconcilePlan(inputs, self.policy), closing, self.ledger_path, self.audit_path)
+        L.Sink(self.closed).replace(self.spark.createDataFrame([(latest[d], d) for d in closing], "batch_id bigint, due_dt date"))
         return closing
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:

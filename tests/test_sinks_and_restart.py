@@ -41,6 +41,76 @@ def test_passthrough_stage_rerun_does_not_duplicate(spark, sf001, tmp_path):
     assert same(L.read_ledger(spark, ledger_path), jobs.reconcile(spark, sf001))
 
 
+def _without_types(sf001, folder):
+    """The same tables with a type dictionary that knows no code, so that nothing reaches the ledger."""
+    folder.mkdir()
+    for name in ("acct_postings", "card_trx", "product_hierarchy"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_rerun_without_ledger_rows_leaves_none(spark, sf001, tmp_path):
+    ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
+    backfill.run_backfill(spark, sf001, ledger_path, audit_path, "2021-10-30", "2021-10-31")
+    unknown = _without_types(sf001, tmp_path / "tables")
+    spark.read.parquet(os.path.join(sf001, "trx_type_dict.parquet")).limit(0).write.parquet(os.path.join(unknown, "trx_type_dict.parquet"))
+    backfill.run_reconcile(spark, unknown, "2021-10-31", ledger_path, audit_path)
+    assert same(L.read_ledger(spark, ledger_path), jobs.reconcile(spark, sf001, "2021-10-30"))
+    audit = {r.outcome: r.n_rows for r in L.read_audit(spark, audit_path).where("due_dt = DATE '2021-10-31'").collect()}
+    assert set(audit) == set(S.OUTCOMES) and {o for o, n in audit.items() if n} == {"unclassified"}
+
+
+def test_stop_between_the_writes_of_a_rerun_reopens_the_date(spark, sf001, tmp_path, monkeypatch):
+    ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
+    backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path)
+    replace = L.Sink.replace
+
+    def stopped(self, rows):
+        if self.path == ledger_path:
+            replace(self, rows.limit(3))
+            raise RuntimeError("stopped")
+        replace(self, rows)
+
+    monkeypatch.setattr(L.Sink, "replace", stopped)
+    with pytest.raises(RuntimeError):
+        backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path)
+    monkeypatch.undo()
+    assert L.committed_dates(spark, audit_path) == set()
+    assert backfill.run_backfill(spark, sf001, ledger_path, audit_path, "2021-10-31", "2021-10-31") == [dt.date(2021, 10, 31)]
+    assert same(L.read_ledger(spark, ledger_path), jobs.reconcile(spark, sf001))
+
+
+def test_backfill_redoes_a_date_after_a_passthrough_write(spark, sf001, tmp_path):
+    ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
+    backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path)
+    backfill.write_passthrough(spark, sf001, "2021-10-31", ledger_path, audit_path)
+    assert same(L.read_ledger(spark, ledger_path), jobs.passthrough_ledger(spark, sf001))
+    assert backfill.run_backfill(spark, sf001, ledger_path, audit_path, "2021-10-31", "2021-10-31") == [dt.date(2021, 10, 31)]
+    assert same(L.read_ledger(spark, ledger_path), jobs.reconcile(spark, sf001))
+
+
+def test_catalog_tables_and_sources_without_a_path(spark, sf001, tmp_path):
+    for name in T.DEFAULT_TABLE_NAMES.values():
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).createOrReplaceTempView(f"feed_{name}")
+    views = T.TableLayout(fmt="table", names={k: f"feed_{v}" for k, v in T.DEFAULT_TABLE_NAMES.items()})
+    by_option = T.TableLayout(own_options={k: {"path": os.path.join(sf001, f"{v}.parquet")} for k, v in T.DEFAULT_TABLE_NAMES.items()})
+    ledger = L.Sink(table="ledger_of_test", options={"path": str(tmp_path / "ledger"), "compression": "gzip"})
+    audit = L.Sink(table="audit_of_test", options={"path": str(tmp_path / "audit")})
+    span = ("2021-10-29", "2021-10-31")
+    try:
+        assert len(backfill.run_backfill(spark, views, ledger, audit, *span, dates_per_job=3)) == 3
+        expected = spark_rows(jobs.reconcile_backfill(spark, sf001, *span))
+        assert spark_rows(L.read_ledger(spark, ledger)) == expected
+        assert any(f.endswith(".gz.parquet") for _, _, files in os.walk(tmp_path / "ledger") for f in files)
+        backfill.run_backfill(spark, by_option, ledger, audit, "2021-10-30", "2021-10-30", rerun=True)
+        assert spark_rows(L.read_ledger(spark, ledger)) == expected
+        ledger.empty(spark, [dt.date(2021, 10, 30)])
+        assert {r.due_dt.day for r in L.read_ledger(spark, ledger).select("due_dt").distinct().collect()} == {29, 31}
+    finally:
+        for table in ("ledger_of_test", "audit_of_test"):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def test_policy_runs_replace_the_partition(spark, sf001, tmp_path):
     from ledgerlink.plans.reconcile import Policy
     ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
@@ -147,3 +217,28 @@ def test_stream_reconcile_restarts_and_equals_backfill(spark, sf001, split_feeds
     assert same(L.read_ledger(spark, rec.ledger_path), jobs.reconcile_backfill(spark, sf001))
     audit = L.read_audit(spark, rec.audit_path)
     assert same(audit, jobs.outcome_counts_by_date(spark, sf001))
+
+
+def test_stream_keeps_rows_that_arrive_after_their_date_was_closed(spark, sf001, tmp_path):
+    """Three files per feed in no date order, one per trigger, with a stop in between."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name in ("product_hierarchy", "trx_type_dict"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), folder / name)
+    parts = {}
+    for name in ("acct_postings", "card_trx"):
+        (folder / name).mkdir()
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / name))
+        parts[name] = sorted(f for f in os.listdir(tmp_path / name) if f.endswith(".parquet"))
+        for f in parts[name][:2]:
+            os.symlink(tmp_path / name / f, folder / name / f)
+    layout, work = T.TableLayout(str(folder), suffix=""), str(tmp_path / "work")
+    StreamReconciler(spark, layout, work).start(max_files_per_trigger=1).awaitTermination()
+    for name, files in parts.items():
+        os.symlink(tmp_path / name / files[2], folder / name / files[2])
+    rec = StreamReconciler(spark, layout, work)
+    rec.start(max_files_per_trigger=1).awaitTermination()
+    rec.close(input_ended=True)
+    assert same(L.read_ledger(spark, rec.ledger_path), jobs.reconcile_backfill(spark, sf001))
+    assert same(L.read_audit(spark, rec.audit_path), jobs.outcome_counts_by_date(spark, sf001))
+    assert rec.close(input_ended=True) == []
