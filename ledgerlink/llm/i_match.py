@@ -49,7 +49,7 @@ def _literal(hashes: list[int]) -> Column:
 def add_fingerprints(texts: DataFrame, lexicon: Lexicon, columns: dict[str, str]) -> DataFrame:
     """Add the fingerprint of each text column: ``columns`` maps its name to that of the new column.
 
-    A fingerprint is an array of hashes, null for lexicon parts without a term of the
+    A fingerprint is an array of 32-bit hashes, null for lexicon parts without a term of the
     text. The last place is null too, unless the text has no lexicon term at all;
     then it holds the hash of all its terms. Null texts count as empty. Equal texts
     have equal fingerprints.
@@ -63,8 +63,8 @@ def add_fingerprints(texts: DataFrame, lexicon: Lexicon, columns: dict[str, str]
         F.array(*(F.array_sort(F.array_intersect(f"_known_{to}", _literal(part))) for part in lexicon.parts)).alias(f"_parts_{to}")
         for to in columns.values()))
     return own.select(*kept, *(
-        F.concat(F.transform(f"_parts_{to}", lambda p: F.when(F.size(p) > 0, F.xxhash64(p))),
-                 F.array(F.when(F.size(f"_known_{to}") == 0, F.xxhash64(F.array_sort(f"_all_{to}"))))).alias(to)
+        F.concat(F.transform(f"_parts_{to}", lambda p: F.when(F.size(p) > 0, F.hash(p))),
+                 F.array(F.when(F.size(f"_known_{to}") == 0, F.hash(F.array_sort(f"_all_{to}"))))).alias(to)
         for to in columns.values()))
 
 
@@ -76,4 +76,4 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 
 def spelled(fingerprint: Column | str) -> Column:
     """A fingerprint as text: hexadecimal hashes, a dash for each that is missing."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.hex(h))), " ", "-")
+    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.right(F.hex(h), F.lit(8)))), " ", "-")
