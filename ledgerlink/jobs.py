@@ -76,6 +76,19 @@ def reconcile_without_pass3(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFra
     return plan_for(spark, tables, run_date, Policy(use_pass3=False)).ledger
 
 
+def reconcile_with_card_lookahead(spark, tables, run_date=DEFAULT_RUN_DATE, last_card_date=None) -> DataFrame:
+    """The ledger of one load date, matched with card rows loaded from that day to ``last_card_date``.
+
+    Card rows often arrive after their postings; by default all later ones count.
+    """
+    inputs = T.load_inputs(spark, tables, run_date)
+    date = T.to_date(run_date)
+    if last_card_date is None:
+        last_card_date = T.as_layout(tables).read(spark, "cards").agg(F.max("due_dt")).first()[0] or date
+    cards = T.load_cards(spark, tables, (date, max(date, T.to_date(last_card_date))))
+    return ReconcilePlan(inputs | {"cards": cards.withColumn("due_dt", F.lit(date))}).ledger
+
+
 def reconcile_literal(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """The legacy job's four appends for one load date, tagged with their write stage."""
     from ledgerlink.plans.literal import reconcile_literal as literal_plan
@@ -304,10 +317,11 @@ def exclusive_account_matching(spark, tables, run_date=DEFAULT_RUN_DATE) -> Data
     """Resolve account-only ties one-to-one, consuming the groups earlier passes used."""
     plan = plan_for(spark, tables, run_date)
     rows = plan.card_rows
-    open_keys = (rows.where(F.col("outcome").isin("pass3", "ambiguous"))
-                 .groupBy("due_dt", "crnt_acct_trx_key")
-                 .agg(F.countDistinct("acct_key").alias("_n_acct"), F.min("acct_key").alias("acct_key"))
-                 .where(F.col("_n_acct") == 1).drop("_n_acct"))
+    open_rows = rows.where(F.col("outcome").isin("pass3", "ambiguous"))
+    one_account = (open_rows.groupBy("due_dt", "crnt_acct_trx_key")
+                   .agg(F.countDistinct("acct_key").alias("_n_acct")).where(F.col("_n_acct") == 1).drop("_n_acct"))
+    open_keys = (open_rows.select("due_dt", "crnt_acct_trx_key", "acct_key", X.posting_amount("trx_amt_pln").alias(C.AMOUNT)).distinct()
+                 .join(one_account, ["due_dt", "crnt_acct_trx_key"], "left_semi"))
     used = rows.where(F.col("outcome").isin("pass1", "pass2")).select(
         "due_dt", "outcome", F.col("acct_key").alias("u_acct_key"), F.col("card.g_trx_dt").alias("u_trx_dt"),
         F.col("card.mcc_cd").alias("u_mcc_cd"), F.col("card.dbc_key").alias("u_dbc_key"),
@@ -322,6 +336,12 @@ def exclusive_account_matching(spark, tables, run_date=DEFAULT_RUN_DATE) -> Data
     return RV.exclusive_account_matches(open_keys, free)
 
 
+def match_precision_by_pass(spark, tables, first=None, last=None) -> DataFrame:
+    """How often each pass picks the right card, judged by the postings that clerks checked by hand."""
+    plan = plan_for(spark, tables, date_range(spark, tables, first, last))
+    return RV.pass_precision(plan.card_rows, plan.card_fields, T.load_reviews(spark, tables))
+
+
 # Input checks -------------------------------------------------------------------
 
 def input_quality_report(spark, tables, run_date=DEFAULT_RUN_DATE, thresholds: dict | None = None) -> DataFrame:
@@ -501,11 +521,9 @@ def candidate_scoring_model(spark, tables, first=None, last=None) -> DataFrame:
     the shared checkpoint folder, since fitting iterates over them many times.
     """
     from ledgerlink.operators import scoring
-    from ledgerlink.session import shared_work_dir
+    from ledgerlink.session import written
     plan, groups_e, totals_e = _scoring_inputs(spark, tables, first, last)
-    shared_work_dir(spark)
-    training = scoring.training_pairs(plan.card_rows, groups_e).checkpoint(eager=True)
-    model = scoring.fit(training)
+    model = scoring.fit(written(scoring.training_pairs(plan.card_rows, groups_e).select("label", *scoring.FEATURES), "pairs"))
     return scoring.score_ties(model, scoring.tied_pairs(plan.eligible_rows, groups_e, totals_e))
 
 
@@ -513,8 +531,24 @@ def candidate_scoring_holdout(spark, tables, first=None, last=None) -> DataFrame
     """How often the top-scored candidate is the accepted card, for held-out pass-1 postings
     (keys divisible by 10) whose account, day and amount hold two or more groups."""
     from ledgerlink.operators import scoring
-    from ledgerlink.session import shared_work_dir
+    from ledgerlink.session import written
     plan, groups_e, _ = _scoring_inputs(spark, tables, first, last)
-    shared_work_dir(spark)
-    pairs = scoring.training_pairs(plan.card_rows, groups_e).checkpoint(eager=True)
-    return scoring.holdout_top1(pairs)
+    pairs = scoring.training_pairs(plan.card_rows, groups_e)
+    return scoring.holdout_top1(written(pairs.select("crnt_acct_trx_key", "due_dt", "title", "trx_amt_pln", "label", *scoring.FEATURES), "pairs"))
+
+
+def tie_resolution_by_score(spark, tables, first=None, last=None, threshold: float = 0.5) -> DataFrame:
+    """Settle postings left ambiguous by a tie in pass 1 or 2 with their top-scored candidate.
+
+    The model learns from postings of odd key that clerks checked by hand; even keys are
+    left for measuring it. ``resolved`` tells whether the score reaches ``threshold``.
+    """
+    from ledgerlink.operators import scoring
+    from ledgerlink.session import written
+    plan, groups_e, totals_e = _scoring_inputs(spark, tables, first, last)
+    reviewed = T.load_reviews(spark, tables).where("crnt_acct_trx_key % 2 != 0")
+    training = written(scoring.reviewed_pairs(plan.eligible_rows, groups_e, totals_e, plan.card_fields, reviewed)
+                       .select("label", *scoring.FEATURES), "pairs")
+    model = scoring.fit(training) if training.select("label").distinct().count() == 2 else None
+    ties = scoring.tied_pairs(plan.eligible_rows.where("outcome = 'ambiguous'"), groups_e, totals_e)
+    return scoring.settle_ties(model, ties, threshold)

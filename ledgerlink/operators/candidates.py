@@ -29,7 +29,8 @@ def with_posting_match_fields(postings: DataFrame) -> DataFrame:
 def with_card_match_fields(cards: DataFrame) -> DataFrame:
     """Add ``match_amount``, ``trimmed_city`` and ``stripped_address`` to card rows."""
     return (cards
-            .withColumn(AMOUNT, X.card_amount("trx_stlmt_amt_pln", "trx_src_amt_pln"))
+            # Never NULL, and declared so: pass 1 joins on it and must not read other groups than the rest.
+            .withColumn(AMOUNT, F.coalesce(X.card_amount("trx_stlmt_amt_pln", "trx_src_amt_pln"), F.lit(0).cast("decimal(17,0)")))
             .withColumn("trimmed_city", X.trim_city("trx_city_nm"))
             .withColumn("stripped_address", X.strip_punctuation("trx_address_nm")))
 

@@ -59,10 +59,14 @@ def pass1_test(text_mode: str, norm_title: Column, stripped_title: Column, city:
     return t["city_ok"] & t["address_ok"] if text_mode == "contains" else t["like_ok"]
 
 
-def _group_card(prefix: str = "") -> Column:
-    """The candidate as a struct of the nine ledger attributes plus its size."""
-    return F.struct(*card_attributes(prefix), F.col(f"{prefix}n_card_rows").alias("n_card_rows"),
-                    F.col(f"{prefix}trx_dt").alias("g_trx_dt"))
+def _group_card(amount: str = AMOUNT) -> Column:
+    """The candidate as a struct of the nine ledger attributes, its size, day, amount and stripped address.
+
+    All passes carry the same fields, so they read the same columns of the card groups
+    and share one shuffle of them.
+    """
+    return F.struct(*card_attributes(), "n_card_rows", F.col("trx_dt").alias("g_trx_dt"),
+                    F.col(amount).cast("decimal(27,0)").alias("g_amount"), F.col("max_stripped_address").alias("address"))
 
 
 JOIN_AMOUNT = "_amount27"
@@ -89,16 +93,14 @@ def pass1_candidate_lists(groups: DataFrame) -> DataFrame:
     The array holds one account's groups of one rounded amount on one day: its
     length is bounded by that account's cards and merchants, not by the data.
     """
-    cand = F.struct(F.col("trx_city_nm").alias("city"), F.col("max_stripped_address").alias("address"),
-                    _group_card().alias("card"))
     return (groups.groupBy("due_dt", "acct_key", "trx_dt", F.col(AMOUNT).cast("decimal(27,0)").alias(JOIN_AMOUNT))
-            .agg(F.collect_list(cand).alias("cands")))
+            .agg(F.collect_list(_group_card()).alias("cands")))
 
 
 def pass2_by_key(totals: DataFrame) -> DataFrame:
     """Total groups reduced to one row per (load date, account, day, sum): ``n2`` and ``c2``."""
     return (totals.groupBy("due_dt", "acct_key", "trx_dt", F.col("sum_amount").alias(JOIN_AMOUNT))
-            .agg(F.count(F.lit(1)).alias("n2"), F.min(_group_card()).alias("c2")))
+            .agg(F.count(F.lit(1)).alias("n2"), F.min(_group_card("sum_amount")).alias("c2")))
 
 
 def pass3_by_account(groups: DataFrame) -> DataFrame:
@@ -145,9 +147,9 @@ def resolve_signatures(sigs: DataFrame, activity3: DataFrame, candidate_lists: D
     r = _left_join(sigs, activity3.withColumn("_active", F.lit(True)), day)
     r = _left_join(r, candidate_lists, day + [(JOIN_AMOUNT, JOIN_AMOUNT)])
     hits = F.filter("cands", lambda g: pass1_test(text_mode, F.col("norm_title"), F.col("stripped_title"),
-                                                  g["city"], g["address"]))
+                                                  g["trx_city_nm"], g["address"]))
     r = (r.withColumn("n1", F.coalesce(F.size(hits), F.lit(0)).cast("bigint"))
-         .withColumn("c1", F.try_element_at(hits, F.lit(1))["card"]).drop("cands"))
+         .withColumn("c1", F.try_element_at(hits, F.lit(1))).drop("cands"))
     r = _left_join(r, pass2, day + [(JOIN_AMOUNT, JOIN_AMOUNT)])
     r = (r.withColumn("eligible", F.coalesce(F.col("_active"), F.lit(False)))
          .fillna(0, ["n2", "n3"]).drop("_active"))
@@ -155,7 +157,7 @@ def resolve_signatures(sigs: DataFrame, activity3: DataFrame, candidate_lists: D
     card = (F.when(outcome == "pass1", F.col("c1")).when(outcome == "pass2", F.col("c2"))
             .when(outcome == "pass3", F.col("c3")))
     return r.select(*SIGNATURE, "eligible", "n1", "n2", "n3", "c1", "c2", "c3",
-                    outcome.alias("outcome"), card.alias("card"))
+                    outcome.alias("outcome"), card.dropFields("address").alias("card"))
 
 
 def attach_resolution(card_postings: DataFrame, resolution: DataFrame,

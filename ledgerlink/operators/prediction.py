@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink import schemas as S
 from ledgerlink.functions import text as X
-from ledgerlink.session import shared_work_dir
+from ledgerlink.session import written
 
 NUM_FEATURES = 1 << 16
 
@@ -38,7 +38,7 @@ def posting_tokens() -> Column:
 def training_rows(ledger: DataFrame) -> DataFrame:
     return (ledger.where(F.col("outcome").isin("pass1", "pass2") & F.col("title").isNotNull()
                          & F.col("mcc_cd").isNotNull())
-            .select(*S.POSTING_NAMES, "mcc_cd").withColumn("tokens", posting_tokens()))
+            .withColumn("tokens", posting_tokens()))
 
 
 def fit(training: DataFrame, smoothing: float = 0.5) -> PipelineModel:
@@ -62,21 +62,23 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
+FEATURE_COLUMNS = ["crnt_acct_trx_key", "due_dt", "acct_key", "trx_cd", "chnl_cd", "title", "mcc_cd", "outcome"]
+
+
 def materialized(ledger: DataFrame) -> DataFrame:
-    """The ledger written once to the shared checkpoint folder.
+    """The card-payment rows of the ledger with the few columns the model reads, written once.
 
     Fitting reads its input several times; without a cut the whole reconciliation
     would be recomputed for each pass.
     """
-    shared_work_dir(ledger.sparkSession)
-    return ledger.checkpoint(eager=True)
+    return written(ledger.where(F.col("outcome") != "passthrough").select(*FEATURE_COLUMNS), "predict")
 
 
 def predict_unresolved(ledger: DataFrame) -> DataFrame:
     """One row per unresolved (posting key, load date) with the predicted category."""
     ledger = materialized(ledger)
     model = fit(training_rows(ledger))
-    unresolved = ledger.where(F.col("outcome").isin(*S.UNRESOLVED_OUTCOMES)).select(*S.POSTING_NAMES)
+    unresolved = ledger.where(F.col("outcome").isin(*S.UNRESOLVED_OUTCOMES)).drop("mcc_cd")
     scored = score(model, unresolved)
     best = F.max(F.struct("confidence", "predicted_mcc_cd")).alias("_best")
     return (scored.groupBy("crnt_acct_trx_key", "due_dt").agg(best)
@@ -85,10 +87,16 @@ def predict_unresolved(ledger: DataFrame) -> DataFrame:
 
 
 def holdout_accuracy(ledger: DataFrame, folds: int = 10) -> DataFrame:
-    """Accuracy on the training rows whose key is divisible by ``folds``, trained on the rest."""
+    """One row: rows learned from, rows held out (key divisible by ``folds``), correct ones and their share."""
     rows = training_rows(materialized(ledger))
     held = (F.col("crnt_acct_trx_key") % folds) == 0
-    model = fit(rows.where(~held))
-    scored = score(model, rows.where(held).withColumnRenamed("mcc_cd", "actual_mcc_cd").drop("tokens"))
-    return scored.agg(F.count(F.lit(1)).alias("n_held_out"),
-                      F.avg((F.col("predicted_mcc_cd") == F.col("actual_mcc_cd")).cast("double")).alias("accuracy"))
+    tested = rows.where(held).withColumnRenamed("mcc_cd", "actual_mcc_cd").drop("tokens")
+    learned = rows.where(~held)
+    n_train = learned.count()
+    if n_train:
+        scored = score(fit(learned), tested)
+    else:
+        scored = tested.withColumn("predicted_mcc_cd", F.lit(None).cast("string"))
+    right = F.count(F.when(F.col("predicted_mcc_cd") == F.col("actual_mcc_cd"), 1))
+    return scored.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_holdout"), right.alias("n_correct"),
+                      F.try_divide(right.cast("double"), F.count(F.lit(1))).alias("accuracy"))

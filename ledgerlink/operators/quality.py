@@ -16,15 +16,16 @@ from ledgerlink.session import bounded_broadcast
 def key_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """Keys held by two or more rows, with row and distinct-version counts and insert-time range.
 
-    Two-level aggregation: identical copies collapse map-side first, then versions
-    are counted per key. NULLs compare equal when rows are compared.
+    Only the key column of the whole feed is shuffled; the rows of repeated keys, found
+    by a broadcast of those keys, are then compared in full. NULLs compare equal.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2).select(key)
+    versions = (rows.join(bounded_broadcast(repeated), key, "left_semi")
+                .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")))
     return (versions.groupBy(key)
             .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
                  F.min("tech_insert_ts").alias("min_insert_ts"),
-                 F.max("tech_insert_ts").alias("max_insert_ts"))
-            .where(F.col("n_rows") >= 2))
+                 F.max("tech_insert_ts").alias("max_insert_ts")))
 
 
 def latest_delivery(rows: DataFrame, key: str) -> DataFrame:

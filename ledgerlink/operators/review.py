@@ -7,6 +7,8 @@ candidate); the ledger itself never materialises pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerlink import schemas as S
 from ledgerlink.functions import text as X
 from ledgerlink.operators.candidates import AMOUNT
 from ledgerlink.operators.matching import location_tests, prefixed
+from ledgerlink.session import written
 
 G_DESCRIPTOR = ["g_" + c for c in S.DESCRIPTOR]
 
@@ -106,26 +109,54 @@ def pass_key_sets(eligible_rows: DataFrame) -> DataFrame:
 
 
 def exclusive_account_matches(unresolved: DataFrame, free_groups: DataFrame) -> DataFrame:
-    """One-to-one resolution of account-only ties.
-
-    ``unresolved``: distinct (due_dt, crnt_acct_trx_key, acct_key) still open.
-    ``free_groups``: amount groups not used by an accepted pass-1 or pass-2 match.
-
-    A round accepts a (key, group) pair when the group is the key's only candidate
-    and the key the group's only claimant. Candidacy is account equality, so all
-    open keys of an account share one candidate set: a pair is accepted exactly
-    when its account holds one open key and one free group, and accepting it
-    empties that account while leaving every other account unchanged. The second
-    round therefore never accepts anything, and the whole iteration reduces to two
-    per-account counts, with no pair ever materialised.
+    """One-to-one resolution of account-only ties, in rounds.
+
+    ``unresolved`` holds the distinct (due_dt, crnt_acct_trx_key, acct_key, match_amount)
+    of keys still open, ``free_groups`` the amount groups no accepted pass-1 or pass-2 match used.
+    A key's candidates are the free groups of its account with one of its amounts or,
+    if there are none, all free groups of its account. A round accepts each group that is the
+    only candidate of exactly one key; both leave before the next round. Groups are
+    counted per account and amount before the keys meet them, so no pair is ever listed.
+    """
+    where = ["due_dt", "acct_key"]
+    groups = written(free_groups.select(*dict.fromkeys(["due_dt", *S.DESCRIPTOR, AMOUNT])).withColumn("_id", F.monotonically_increasing_id()), "free")
+    keys, left, accepted = written(unresolved, "open"), groups, []
+    while True:
+        by_amount = left.groupBy(*where, AMOUNT).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id"))
+        by_account = by_amount.groupBy(*where).agg(F.sum("_n").alias("_n_all"), F.min("_id").alias("_id_all"))
+        own = (keys.join(by_amount, [*where, AMOUNT], "left").groupBy(*where, "crnt_acct_trx_key")
+               .agg(F.sum("_n").alias("_n"), F.min("_id").alias("_id")).join(by_account, where))
+        claims = (own.where(F.coalesce("_n", "_n_all") == 1)
+                  .groupBy(F.when(F.col("_n").isNull(), F.col("_id_all")).otherwise(F.col("_id")).alias("_id"))
+                  .agg(F.count(F.lit(1)).alias("_claims"), F.min("crnt_acct_trx_key").alias("crnt_acct_trx_key")))
+        won = written(claims.where("_claims = 1").select("crnt_acct_trx_key", "_id", F.lit(len(accepted) + 1).alias("round")), "round")
+        accepted.append(won)
+        if won.isEmpty():
+            break
+        keys = written(keys.join(won, "crnt_acct_trx_key", "left_anti"), "open")
+        left = written(left.join(won, "_id", "left_anti"), "free")
+    return reduce(DataFrame.union, accepted).join(groups, "_id").select(
+        "crnt_acct_trx_key", *[F.col(c).alias("g_" + c) for c in S.DESCRIPTOR], F.col(AMOUNT).alias("g_" + AMOUNT), "round")
+
+
+def pass_precision(card_rows: DataFrame, card_fields: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """How often each outcome is right for the postings that clerks checked by hand.
+
+    A match is right if its card group holds a card row linked to the posting. Per
+    outcome: ``n_reviewed`` rows, ``n_linked`` of them with any link, ``n_right`` and ``precision``,
+    the last NULL for outcomes without a match.
     """
-    keys = (unresolved.groupBy("due_dt", "acct_key")
-            .agg(F.count(F.lit(1)).alias("_n_keys"), F.min("crnt_acct_trx_key").alias("crnt_acct_trx_key"))
-            .where(F.col("_n_keys") == 1))
-    g = (free_groups.groupBy("due_dt", "acct_key")
-         .agg(F.count(F.lit(1)).alias("_n_groups"),
-              F.min(F.struct(*S.DESCRIPTOR, AMOUNT)).alias("_g"))
-         .where(F.col("_n_groups") == 1))
-    return keys.join(g, ["due_dt", "acct_key"], "inner").select(
-        "crnt_acct_trx_key", *[F.col("_g." + c).alias("g_" + c) for c in S.DESCRIPTOR],
-        F.col("_g." + AMOUNT).alias("g_" + AMOUNT), F.lit(1).alias("round"))
+    links = reviewed.groupBy("crnt_acct_trx_key").agg(F.count("trx_key").alias("_links"))
+    rows = written(card_rows.join(links, "crnt_acct_trx_key").select("crnt_acct_trx_key", "due_dt", "acct_key", "outcome", "card", "_links")
+                   .withColumn("_row", F.monotonically_increasing_id()), "reviewed")
+    linked = reviewed.where("trx_key is not null").select("crnt_acct_trx_key", "trx_key").distinct()
+    cards = card_fields.select("due_dt", "trx_key", *[F.col(c).alias("_c_" + c) for c in [*S.DESCRIPTOR, AMOUNT]]).distinct()
+    card = {"acct_key": F.col("acct_key"), "trx_dt": F.col("card.g_trx_dt"), "chnl_cd": F.col("card.dbc_chnl_cd")}
+    same = reduce(Column.__and__, [F.col("_c_" + c).eqNullSafe(card.get(c, F.col(f"card.{c}"))) for c in S.DESCRIPTOR])
+    same = same & ((F.col("outcome") == "pass2") | (F.col("_c_" + AMOUNT) == F.col("card.g_amount")))
+    right = (rows.where(F.col("outcome").isin(*S.MATCHED_OUTCOMES)).join(linked, "crnt_acct_trx_key")
+             .join(cards, ["due_dt", "trx_key"]).where(same).select("_row").distinct().withColumn("_right", F.lit(1)))
+    n, n_right = F.count(F.lit(1)), F.count("_right")
+    return (rows.join(right, "_row", "left").groupBy("outcome")
+            .agg(n.alias("n_reviewed"), F.count(F.when(F.col("_links") > 0, 1)).alias("n_linked"), n_right.alias("n_right"))
+            .withColumn("precision", F.when(F.col("outcome").isin(*S.MATCHED_OUTCOMES), F.col("n_right") / F.col("n_reviewed"))))

@@ -10,7 +10,8 @@ Shuffles of the large inputs, for any number of load dates:
 * postings: the dictionary lookups are broadcast joins (no shuffle); card-payment
   postings are shuffled once to their distinct match signatures (with map-side
   de-duplication) and once for the final many-to-one join to their resolution;
-* card rows: shuffled once for pruning, then only partially aggregated groups move.
+* card rows: grouped once by descriptor and amount, which all three passes read, and
+  once by account and day alone, which tells where there was any card activity.
 """
 
 from __future__ import annotations
@@ -97,9 +98,9 @@ class ReconcilePlan:
 
     @cached_property
     def activity_days(self) -> DataFrame:
-        """Account-days of card-payment postings holding at least one card row, whatever its
-        card key (postings are only ever looked up on their own account-day)."""
-        return self.pruned_groups.select("due_dt", "acct_key", "trx_dt").distinct()
+        """Account-days with at least one card row, whatever its card key, straight from the card rows."""
+        return (self.inputs["cards"].where(F.col("acct_key").isNotNull() & F.col("trx_dt").isNotNull())
+                .select("due_dt", "acct_key", "trx_dt").distinct())
 
     @cached_property
     def pruned_groups(self) -> DataFrame:

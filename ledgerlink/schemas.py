@@ -67,6 +67,11 @@ TRX_TYPE_COLUMNS: list[tuple[str, T.DataType]] = [
     ("end_dt", DATE), ("trx_type_nm", STRING),
 ]
 
+# Links between postings and card transactions that clerks checked by hand.
+REVIEW_COLUMNS: list[tuple[str, T.DataType]] = [
+    ("review_id", BIGINT), ("crnt_acct_trx_key", BIGINT), ("trx_key", BIGINT), ("review_dt", DATE),
+]
+
 # The nine card attributes a matched posting gains in the ledger.
 CARD_ATTRIBUTE_COLUMNS: list[tuple[str, T.DataType]] = [
     ("dbc_key", BIGINT), ("mcc_cd", STRING), ("dbc_id", STRING), ("dbc_chnl_cd", STRING),

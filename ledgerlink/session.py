@@ -81,6 +81,17 @@ def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_work_dir(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and read it back.
+
+    The result no longer depends on earlier stages, so a lost executor costs at
+    most a reread, and nothing before it is computed twice.
+    """
+    path = fresh_subdir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 

@@ -23,6 +23,7 @@ DEFAULT_TABLE_NAMES = {
     "cards": "card_trx",
     "products": "product_hierarchy",
     "trx_types": "trx_type_dict",
+    "reviews": "reviewed_links",
 }
 
 
@@ -147,6 +148,11 @@ def load_trx_types_as_of(spark: SparkSession, tables, dates) -> DataFrame:
     return _valid_during(df, LoadDates.of(dates))
 
 
+def load_reviews(spark: SparkSession, tables) -> DataFrame:
+    """Links between postings and card transactions checked by hand; ``trx_key`` is NULL where none was found."""
+    return conform(as_layout(tables).read(spark, "reviews"), S.REVIEW_COLUMNS, "reviews")
+
+
 def load_inputs(spark: SparkSession, tables, dates) -> dict[str, DataFrame]:
     """All four inputs for the load dates ``dates``."""
     return {

@@ -21,10 +21,11 @@ def test_exclusive_matching_equals_literal_rounds(spark, request, which):
     ledger = jobs.reconcile(spark, tables).collect()
     groups = [r.asDict() for r in jobs.amount_groups(spark, tables).collect()]
 
-    accounts = {}
+    accounts, amounts = {}, {}
     for r in ledger:
         if r["outcome"] in ("pass3", "ambiguous"):
             accounts.setdefault(r["crnt_acct_trx_key"], set()).add(r["acct_key"])
+            amounts.setdefault(r["crnt_acct_trx_key"], set()).add(_rounded(r["trx_amt_pln"]))
     open_keys = {k: next(iter(a)) for k, a in accounts.items() if len(a) == 1}
 
     used_exact, used_any_amount = set(), set()
@@ -42,11 +43,14 @@ def test_exclusive_matching_equals_literal_rounds(spark, request, which):
     accepted, rnd = [], 0
     while True:
         rnd += 1
-        cands = {k: [i for i, g in enumerate(free) if g["acct_key"] == a] for k, a in open_keys.items()}
+        cands = {}
+        for k, a in open_keys.items():
+            every = [i for i, g in enumerate(free) if g["acct_key"] == a]
+            cands[k] = [i for i in every if free[i]["match_amount"] in amounts[k]] or every
         claims = {}
         for k, gs in cands.items():
-            for i in gs:
-                claims.setdefault(i, []).append(k)
+            if len(gs) == 1:
+                claims.setdefault(gs[0], []).append(k)
         pairs = [(k, gs[0]) for k, gs in cands.items() if len(gs) == 1 and len(claims[gs[0]]) == 1]
         if not pairs:
             break
@@ -79,3 +83,17 @@ def test_latest_delivery_per_key(spark, odd, feed, key, job):
             pd.isna(got.loc[k, "tech_insert_ts"]) and pd.isna(best.loc[k, "tech_insert_ts"]))
         assert got.loc[k, "tech_insert_id"] == best.loc[k, "tech_insert_id"] or (
             pd.isna(got.loc[k, "tech_insert_id"]) and pd.isna(best.loc[k, "tech_insert_id"]))
+
+
+def test_exclusive_matching_takes_several_rounds(spark):
+    """Made-up keys: the first takes its group by amount, which leaves one for the second, and so on."""
+    from ledgerlink.operators.review import exclusive_account_matches
+    day, empty = __import__("datetime").date(2021, 10, 31), (None,) * 6
+    groups = spark.createDataFrame([(day, 1, *empty[:1], *empty, Decimal(a)) for a in (10, 20, 20)] + [(day, 2, *empty[:1], *empty, Decimal(5))],
+                                   "due_dt date, acct_key long, trx_dt date, mcc_cd string, dbc_key long, dbc_id string, trx_country_cd string, trx_city_nm string, chnl_cd string, match_amount decimal(17,0)")
+    keys = spark.createDataFrame([(day, 100, 1, Decimal(10)), (day, 101, 1, Decimal(99)), (day, 102, 2, Decimal(7)), (day, 103, 2, None)],
+                                 "due_dt date, crnt_acct_trx_key long, acct_key long, match_amount decimal(17,0)")
+    assert [(r.crnt_acct_trx_key, int(r.g_match_amount), r["round"]) for r in exclusive_account_matches(keys, groups).collect()] == [(100, 10, 1)]
+    fewer = groups.where("match_amount = 10").union(groups.where("match_amount = 20").limit(1))
+    got = {(r.crnt_acct_trx_key, int(r.g_match_amount), r["round"]) for r in exclusive_account_matches(keys, fewer).collect()}
+    assert got == {(100, 10, 1), (101, 20, 2)}

@@ -54,3 +54,14 @@ def test_backfill_keys_every_join_by_load_date(spark, sf001):
     joins = re.findall(r"Left keys \[\d+\]: \[(.*)\]", text)
     card_side = [j for j in joins if "acct_key" in j]
     assert card_side and all("due_dt" in j for j in card_side)
+
+
+def test_card_rows_are_grouped_once(spark, sf001):
+    """The executed plan shuffles card rows by the full group key once and scans the feed twice."""
+    ledger = jobs.reconcile(spark, sf001)
+    ledger.collect()
+    text = ledger._jdf.queryExecution().executedPlan().toString()
+    final = text[text.index("Final Plan"):text.index("Initial Plan")]
+    shuffles = [line for line in final.splitlines() if re.search(r"\+- Exchange hashpartitioning\(due_dt.*dbc_id.*match_amount", line)]
+    assert len(shuffles) == 1
+    assert len(re.findall("FileScan parquet.*card_trx", final)) <= 2
