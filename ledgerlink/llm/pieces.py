@@ -24,7 +24,9 @@ from ledgerlink.llm.text_arrays import map_texts, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Remembered answers to "do these neighbours stay apart?", at most.
-MOST_PAIRS = 2_000_000
+MOST_PAIRS = 500_000
+# Words are matched in groups of about this many bytes, as every byte begins several pieces.
+GROUP_BYTES = 250_000
 
 
 @dataclass
@@ -221,6 +223,17 @@ class Encoder:
         self.numbers: dict[bytes, int] = {}
         self.ids, self.at = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
+    def _learn(self, words: list[bytes]) -> None:
+        group = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(words)]
+        ids, at, size = [self.ids], [self.at], len(self.ids)
+        for a, b in zip(cuts, cuts[1:]):
+            more, ends = encode_words(words[a:b], self.vocabulary)
+            ids.append(more)
+            at.append(ends[1:] + size)
+            size += len(more)
+        self.ids, self.at = np.concatenate(ids), np.concatenate(at)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts one after the other, and where each text's begin and the last ends."""
         data, offsets = text_bytes(pa.array([" " + t.replace(SPACE, " ") if t else "" for t in texts], pa.string()))
@@ -231,9 +244,7 @@ class Encoder:
         cuts = [*starts.tolist(), len(raw)]
         word = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(cuts, cuts[1:])], dtype=np.int64)
         if len(numbers) > known:
-            fresh = [w.replace(b" ", SPACE.encode()) for w in islice(numbers, known, None)]
-            ids, at = encode_words(fresh, self.vocabulary)
-            self.ids, self.at = np.concatenate((self.ids, ids)), np.concatenate((self.at, at[1:] + len(self.ids)))
+            self._learn([w.replace(b" ", SPACE.encode()) for w in islice(numbers, known, None)])
         length = np.diff(self.at)[word]
         total = np.concatenate(([0], np.cumsum(length)))
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.at[word] - total[:-1], length)]
