@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm import decontaminate, pieces, secrets, simhash, toxicity
 from ledgerlink.llm.jobs import read
-from ledgerlink.llm.storage import written
-from ledgerlink.session import bounded_broadcast
+from ledgerlink.session import bounded_broadcast, written
 
 TOXIC_FROM = 0.3
 

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.components import connected_components
-from ledgerlink.llm.storage import written
 from ledgerlink.llm.text_arrays import LOWER, map_texts
-from ledgerlink.session import bounded_broadcast
+from ledgerlink.session import bounded_broadcast, written
 
 HASH_SEED = 42
 HALF_BITS = 32
