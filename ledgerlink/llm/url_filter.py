@@ -98,6 +98,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], **mining: flo
     if not labelled.where(F.col("verdict") == BLOCK).take(1):
         return parts.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(ALLOW)).alias("verdict"))
     open_sets = parts.where("verdict is null").select("tokens").distinct()
-    blocked = blocked_tokens(open_sets, mine_block_rules(labelled, **mining)).withColumn("mined", F.lit(BLOCK))
+    blocked = written(blocked_tokens(open_sets, mine_block_rules(labelled, **mining)).withColumn("mined", F.lit(BLOCK)), "blocked")
     return parts.join(blocked, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"))
