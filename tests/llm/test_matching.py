@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import decontaminate, i_match, passages, url_filter
+from ledgerlink.llm.text_arrays import text_bytes
 
 
 def edit_distances(pattern, text):
@@ -80,6 +82,38 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def _found_directly(here, there):
+    """Whether the passages of two texts are found from the seeds they share."""
+    data, offsets = text_bytes(pa.array([here, there]))
+    text, seeds, first, _ = passages.sampled_seeds(data, offsets)
+    places = [(int(s), int(f - offsets[t])) for t, s, f in zip(text, seeds, first)]
+    cut = int((text == 0).sum())
+    matches = [(x, y) for s, x in places[:cut] for t, y in places[cut:] if s == t]
+    return bool(passages.align_all(here, there, passages.chain(matches), 50, 0.8))
+
+
+@pytest.mark.parametrize("changed, least", [(0, 1.0), (0.1, 0.97), (0.18, 0.8)])
+def test_short_passages_are_found(changed, least):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstuvw", k=rng.randint(2, 9)))
+    found = 0
+    for n in range(300):
+        shared = [word() for _ in range(50 + n % 11)]
+        copy = list(shared)
+        for i in rng.sample(range(2, len(copy) - 2), int(changed * len(copy))):
+            copy[i] = word()
+        here, there = (" ".join([word() for _ in range(60)] + p + [word() for _ in range(60)]) for p in (shared, copy))
+        found += _found_directly(here, there)
+    assert found >= least * 300
+
+
+def test_similar_part_of_a_longer_alignment():
+    shared = _words("part", 130)
+    other = shared[:60] + [w if i % 2 else "new" for i, w in enumerate(shared[60:])]
+    (start, end, *_, words, share), = passages.align_all(" ".join(shared), " ".join(other), [[(0, 0)]], 50, 0.8)
+    assert start == 0 and words >= 60 and share >= 0.8
+
+
 def test_passage_held_by_many_documents_gives_few_rows(spark):
     shared = " ".join(_words("many", 70))
     docs = spark.createDataFrame([(i, " ".join(_words(i, 30)) + " " + shared) for i in range(200)], "doc_id long, text string")
