@@ -114,6 +114,14 @@ def test_similar_part_of_a_longer_alignment():
     assert start == 0 and words >= 60 and share >= 0.8
 
 
+def test_partial_quotes_do_not_hide_a_whole_passage(spark):
+    shared = _words("whole", 90)
+    rows = [(i, _words(i, 30) + (shared[:45] if i % 2 else shared[45:]) + _words(-i, 30)) for i in [*range(1, 9), *range(20, 28)]]
+    rows += [(i, _words(i, 30) + shared + _words(-i, 30)) for i in (10, 11)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    assert [(r.doc_id, r.source_id, r.words) for r in passages.repeated_passages(docs).collect()] == [(11, 10, 90)]
+
+
 def test_passage_held_by_many_documents_gives_few_rows(spark):
     shared = " ".join(_words("many", 70))
     docs = spark.createDataFrame([(i, " ".join(_words(i, 30)) + " " + shared) for i in range(200)], "doc_id long, text string")
