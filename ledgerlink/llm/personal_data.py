@@ -1,7 +1,7 @@
 """Personal data found by rules, and by contexts that the rules' finds reveal.
 
 E-mail and IP addresses, card and phone numbers of certain form are the seeds.
-The word before a find and the outline of its characters make a lexical pattern.
+The word before a find is its lexical pattern.
 Patterns and the values found in them form a graph: a pattern is as credible as
 the values it brings, a value as the patterns that bring it. Credible patterns then
 mark values that no rule accepts, such as a phone number without country code.
@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.marks import MARK, MARKS, runs_with_digits
@@ -29,6 +29,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _BLANK = re.compile(r"\s")
+_GROUP = re.compile(r"[0-9().-]+(?:\s[0-9().-]+)*")
 _EDGE = "\"'`.,;:!?()[]{}<>*#$%&|"
 
 
@@ -68,22 +69,31 @@ def rule_finds(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def outline(value: str) -> str:
-    """A value's characters by class, runs shortened: ``ab-123`` is ``a-9``."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", value))[:40]
-
-
 def _context(text: str, start: int, end: int) -> dict:
     before = text[max(0, start - 60):start].split()
     return {"start": start, "end": end, "value": text[start:end][:80],
-            "pattern": f"{before[-1].strip(_EDGE).lower() if before else ''} {outline(text[start:end])}"}
+            "pattern": before[-1].strip(_EDGE).lower() if before else ""}
+
+
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Runs with digits; groups of digits with single blanks between them are one value."""
+    low = high = -1
+    for start, end in runs_with_digits(text, _BLANK):
+        if high >= 0 and start == high + 1 and _GROUP.fullmatch(text, low, high) and _GROUP.fullmatch(text, start, end):
+            high = end
+            continue
+        if high >= 0:
+            yield low, high
+        low, high = start, end
+    if high >= 0:
+        yield low, high
 
 
 def _unexplained(text: str, found: list[tuple[str, int, int]]) -> Iterator[dict]:
     """Values with digits that no rule's find touches."""
     taken = sorted((a, b) for _, a, b in found)
     i = 0
-    for start, end in runs_with_digits(text, _BLANK):
+    for start, end in _values(text):
         while i < len(taken) and taken[i][1] <= start:
             i += 1
         core = text[start:end].strip(_EDGE)
@@ -115,24 +125,24 @@ def credible_patterns(seen: DataFrame, rounds: int = 3, credible: float = 0.8, l
 
     ``seen`` holds ``kind`` (null where no rule applies), ``value`` and ``pattern``.
     A pattern's score for a kind is the summed score of its distinct values over
-    their number plus one half; it needs ``least_seeds`` values found by rules.
+    their number plus one half; it needs ``least_seeds`` values found by rules or
+    learned in the round before.
     A value of unknown kind scores by the chance that not all its credible patterns
     err. Of two kinds for one pattern or value the higher score counts, then the
     first by name.
     """
     links = written(seen.groupBy("pattern", "value").agg(F.min("kind").alias("kind")), "contexts")
-    sizes = links.groupBy("pattern").agg(F.count("*").alias("values"), F.count("kind").alias("seeds")).where(F.col("seeds") >= least_seeds)
-    links = written(links.join(sizes, "pattern"), "contexts")
-    seeds = links.where("kind is not null").select("pattern", "value", "values", "kind", F.lit(1.0).alias("score"))
-    open_links = links.where("kind is null").select("pattern", "value", "values")
+    seeds = links.where("kind is not null").withColumn("score", F.lit(1.0))
+    open_links = links.where("kind is null").select("pattern", "value")
     learned = None
     for _ in range(rounds):
-        scored = seeds if learned is None else seeds.union(open_links.join(learned, "value").select(*seeds.columns))
-        patterns = (scored.groupBy("pattern", "kind", "values").agg(F.sum("score").alias("total"))
-                    .select("pattern", "kind", (F.col("total") / (F.col("values") + 0.5)).alias("score"))
-                    .where(F.col("score") >= credible)
-                    .groupBy("pattern").agg(F.min(F.struct(-F.col("score"), "kind")).alias("best"))
-                    .select("pattern", "best.kind", (-F.col("best.col1")).alias("score")))
+        others = (open_links.select("pattern", "value", F.lit(None).cast("string").alias("kind"), F.lit(None).cast("double").alias("score")) if learned is None
+                  else open_links.join(learned, "value", "left").select("pattern", "value", "kind", "score"))
+        of_kind = [F.when(F.col("kind") == k, F.col("score")) for k in KINDS]
+        scores = F.array(*(F.when(F.count(s) >= least_seeds, F.struct((-F.sum(s) / (F.count("*") + 0.5)).alias("score"), F.lit(k).alias("kind")))
+                           for k, s in zip(KINDS, of_kind)))
+        patterns = (seeds.union(others.select(*seeds.columns)).groupBy("pattern").agg(F.array_min(scores).alias("best"))
+                    .select("pattern", "best.kind", (-F.col("best.score")).alias("score")).where(F.col("score") >= credible))
         patterns = written(patterns, "patterns")
         learned = (open_links.join(patterns, "pattern").groupBy("value", "kind")
                    .agg((1 - F.exp(F.sum(F.log(1 - F.least("score", F.lit(0.999)))))).alias("score"))
@@ -141,6 +151,13 @@ def credible_patterns(seen: DataFrame, rounds: int = 3, credible: float = 0.8, l
     return patterns
 
 
+def _may_be() -> Column:
+    """Whether a value has the rough form of its kind, which a context alone does not show."""
+    digits = F.length(F.regexp_replace("value", "[^0-9]", ""))
+    return (F.when(F.col("kind") == "email", F.col("value").contains("@")).when(F.col("kind") == "ip", F.col("value").rlike("[.:]"))
+            .when(F.col("kind") == "card", digits.between(12, 19)).otherwise(digits.between(6, 15)))
+
+
 def find_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
     """Mark personal data in every text.
 
@@ -151,7 +168,7 @@ def find_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
     rows = written(read_texts(docs).withColumn("row", F.monotonically_increasing_id()), "mentions")
     seen = rows.select("row", F.explode("seen").alias("s")).select("row", "s.*")
     patterns = credible_patterns(seen, **settings)
-    added = (seen.where("kind is null").drop("kind").join(patterns, "pattern")
+    added = (seen.where("kind is null").drop("kind").join(patterns, "pattern").where(_may_be())
              .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added")))
     rank = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
     everything = F.concat("known", F.coalesce("added", F.array().cast(MARKS)))

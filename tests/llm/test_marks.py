@@ -57,6 +57,18 @@ def test_contexts_reveal_numbers_that_no_rule_accepts(spark):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_learned_values_reveal_further_contexts(spark):
+    # Made-up numbers: those without country code follow "mobile" and "cell", and no full number follows "cell".
+    rows = [(i, f"ring mobile +1 555 010 {1000 + i} today") for i in range(100)]
+    rows += [(100 + 20 * k + i, f"ring {word} 555-010-{3000 + i} today") for k, word in enumerate(("mobile", "cell")) for i in range(20)]
+    rows += [(200, "ring mobile 555 010 4000 today"), (201, "ring cell 555-010-5000 today"), (202, "ring room 555-010-6000 today"), (203, "ring mobile 7 today")]
+    found = {r.doc_id: r.marks for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    text = dict(rows)
+    assert [(m.kind, text[200][m.start:m.end]) for m in found[200]] == [("phone", "555 010 4000")]
+    assert [(m.kind, text[201][m.start:m.end]) for m in found[201]] == [("phone", "555-010-5000")]
+    assert found[202] == found[203] == []
+
+
 def test_credible_pattern_marks_unknown_values(spark):
     seen = [("card", f"v{i}", "card 9") for i in range(20)] + [(None, "odd", "card 9"), (None, "far", "odd 9"), (None, "x", "the 9")]
     seen += [("card", f"v{i}", "the 9") for i in range(6)] + [(None, f"y{i}", "the 9") for i in range(20)]
