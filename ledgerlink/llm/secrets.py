@@ -2,13 +2,14 @@
 
 The rules know assignments to telling names, access keys of one vendor and long
 hexadecimal strings. The field tags the tokens around every run of characters
-with a digit as beginning, inside or outside of a secret, from their outline,
+that is long or has a digit as beginning, inside or outside of a secret, from their outline,
 the words beside them and the kind of file; it learns from what the rules find and
 adds what looks and stands alike.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterator
@@ -34,6 +35,9 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _NOT_VALUE = re.compile(r"[^A-Za-z0-9+/_.=-]")
+# The tagger's finds have as many characters at least.
+LEAST_LENGTH = 12
+_LONG = re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH},}}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^\sA-Za-z0-9+/_-]")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -56,9 +60,9 @@ def rule_finds(text: str) -> list[tuple[int, int, str, int]]:
 
 
 def windows(text: str, before: int = 80, after: int = 40) -> Iterator[tuple[int, int]]:
-    """Surroundings of all runs with a digit, joined where they overlap and cut at white space where there is some."""
+    """Surroundings of all runs that are long or have a digit, joined where they overlap and cut at white space where there is some."""
     low = high = -1
-    for start, end in runs_with_digits(text, _NOT_VALUE):
+    for start, end in heapq.merge(runs_with_digits(text, _NOT_VALUE), (m.span() for m in _LONG.finditer(text))):
         if start - before <= high and high - low < 4000:
             high = end + after
             continue
@@ -145,7 +149,7 @@ def find_in_texts(texts: list[str], model: chains.ChainModel) -> list[tuple[list
                 while last + 1 < len(own) and own[last + 1] == INSIDE:
                     last += 1
                 start, end = places[first][0], places[last][1]
-                if end - start >= 12 and not any(a < end and b > start for a, b, *_ in known[i]):
+                if end - start >= LEAST_LENGTH and not any(a < end and b > start for a, b, *_ in known[i]):
                     added[i].append((start, end, LEARNED, start))
     return list(zip(known, added))
 

@@ -97,5 +97,16 @@ def test_tagger_learns_the_look_of_secrets(spark):
     assert secrets.find_secrets(nothing, secrets.fit_tagger(nothing)).count() == 0
 
 
+def test_secret_without_digits_is_found(spark):
+    # Made-up credentials of random letters and digits; the hidden one has no digit and none near it.
+    rng = random.Random(10)
+    value = lambda: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789", k=16))
+    hidden = "QmXvTrLpKdWzHsNb"
+    rows = [(i, f'open the file\ntoken = "{value()}" and then go on') for i in range(400)] + [(900, f'open the file\nbearer = "{hidden}" and then go on')]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, secrets.fit_tagger(docs)).collect()}
+    assert masked[900] == f'open the file\nbearer = "{secrets.PLACEHOLDER}" and then go on'
+
+
 def test_mask_joins_overlapping_secrets():
     assert secrets.mask("a 12345 b", [(2, 5, "hex", 2), (4, 7, "hex", 4)]) == f"a {secrets.PLACEHOLDER} b"
