@@ -27,17 +27,17 @@ def _terms(text: Column | str) -> Column:
 
 
 def choose_lexicon(docs: DataFrame, least_share: float = 0.005, most_share: float = 0.5,
-                   parts: int = 64, most_terms: int = 4096) -> Lexicon:
+                   parts: int = 64) -> Lexicon:
     """Choose terms that occur in ``least_share`` to ``most_share`` of all documents.
 
     These bounds on document frequency are a band of inverse document frequency.
-    Every document counts. Of the terms in the band, ``most_terms`` at random are
-    kept, so the lexicon stays small whatever the corpus holds.
+    Every document counts, and every term in the band is kept. Their number is at most
+    that of distinct terms in an average document over ``least_share``.
     """
     total = docs.count()
     band = (docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
             .where(F.col("count").between(least_share * total, most_share * total))
-            .select(F.xxhash64("term").alias("term")).orderBy(F.xxhash64("term"), "term").limit(most_terms))
+            .select(F.xxhash64("term").alias("term")))
     dealt = band.select("term", F.pmod(F.xxhash64("term", F.lit("part")), F.lit(parts)).cast("int").alias("part")).collect()
     return Lexicon([sorted(r.term for r in dealt if r.part == part) for part in range(parts)])
 

@@ -160,3 +160,8 @@ def test_fingerprints(spark):
     apart = prints.alias("a").join(prints.alias("b"), F.col("a.doc_id") + 1 == F.col("b.doc_id")).where("b.doc_id < 200")
     assert apart.agg(F.max(i_match.likeness("a.own", "b.own"))).first()[0] < 0.5
     assert i_match.add_fingerprints(docs.limit(0), i_match.choose_lexicon(docs.limit(0)), {"text": "own"}).count() == 0
+
+
+def test_lexicon_holds_every_term_of_the_band(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"term{i}x{j}" for j in range(600))) for i in range(10)], "doc_id long, text string")
+    assert sum(map(len, i_match.choose_lexicon(docs).parts)) == 6000
