@@ -17,29 +17,45 @@ from ledgerlink.session import bounded_broadcast, written
 TOXIC_FROM = 0.3
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``rejected``; the ids are broadcast while they are few."""
-    return docs.join(bounded_broadcast(written(rejected.select("doc_id").distinct(), "rejected")), "doc_id", "left_anti").select(*docs.columns)
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a written row number, and the same rows with that number as their ``doc_id``.
+
+    Ids can be missing or repeat; row numbers tell every row apart.
+    """
+    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    return rows, rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows whose number is not among the ``doc_id`` of ``rejected``; the numbers are broadcast while they are few."""
+    numbers = written(rejected.select(F.col("doc_id").alias(ROW)).distinct(), "rejected")
+    return rows.join(bounded_broadcast(numbers), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     model = toxicity.fit_toxicity(docs, read(spark, sf_dir, "labels"))
-    return without(docs, toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
+    rows, by_row = numbered(docs)
+    return without(rows, toxicity.score_toxicity(by_row, model).where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each near-duplicate group, and one row of an id that repeats."""
-    groups = written(simhash.near_duplicates(docs, shingle_words=3, max_distance=3).select("doc_id", "component_id"), "groups")
-    kept = without(docs, groups.where("doc_id != component_id"))
-    repeated = bounded_broadcast(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
-    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])))
+    """Keep the document of smallest id of each near-duplicate group; rows without an id come last."""
+    rows, by_row = numbered(docs)
+    groups = written(simhash.near_duplicates(by_row, shingle_words=3, max_distance=3).select(F.col("doc_id").alias(ROW), "component_id"), "groups")
+    ranked = groups.join(rows.select(ROW, "doc_id"), ROW)
+    kept = (ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("least"))
+            .select(F.col(f"least.{ROW}").alias(ROW)))
+    return without(rows, groups.join(kept, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, decontaminate.benchmark_matches(docs, read(spark, sf_dir, "benchmark")))
+    rows, by_row = numbered(docs)
+    return without(rows, decontaminate.benchmark_matches(by_row, read(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

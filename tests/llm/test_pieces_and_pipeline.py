@@ -74,3 +74,17 @@ def test_pipeline(spark, tmp_path):
     assert set(result) == {i for i in range(200) if i % 4} | {303, 304, 305}
     assert "0123456789abcdef" not in result[303] and "[SECRET]" in result[303]
     assert result[1] == copied
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_alone(spark, tmp_path):
+    # Made-up texts: one benchmark leak without an id, and one id with a leak and two clean texts, one of them copied.
+    words = [f"w{a}{b}" for a in "abcdefgh" for b in "klmnoprs"]
+    text = lambda seed: " ".join(random.Random(seed).choices(words, k=60))
+    item = " ".join(random.Random("item").choices(words, k=30))
+    rows = [(None, text(1) + " " + item), (None, text(2)), (7, text(3)), (7, text(4)), (7, text(5) + " " + item), (None, text(3))]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(rows[:5], key=str)
+    clean = corpus_pipeline.drop_contaminated(spark, distinct, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[1:4], key=str)
