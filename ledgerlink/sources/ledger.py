@@ -93,6 +93,12 @@ def read_ledger(spark: SparkSession, ledger: Sink | str) -> DataFrame:
     return spark.createDataFrame([], S.LEDGER_SCHEMA) if stored is None else stored.select(*S.LEDGER_NAMES)
 
 
+def read_outcomes(spark: SparkSession, ledger: Sink | str) -> DataFrame:
+    """Load date and outcome of every stored ledger row."""
+    stored = as_sink(ledger).read(spark)
+    return spark.createDataFrame([], "due_dt date, outcome string") if stored is None else stored.select("due_dt", "outcome")
+
+
 def read_audit(spark: SparkSession, audit: Sink | str) -> DataFrame:
     """Outcome counts of all closed dates."""
     stored = as_sink(audit).read(spark)
@@ -118,7 +124,8 @@ def commit_dates(ledger: DataFrame, dropped: DataFrame, dates: list, ledger_sink
 
     ``dropped`` holds ``due_dt``, ``outcome`` and ``n_rows`` of rows that are counted
     but not kept. The other counts are taken from the partitions just written, so the
-    ledger is computed once. Dates that now have no rows keep none of their old ones.
+    ledger is computed once. Dates that now have no rows keep none of their old ones, and
+    are closed like any other, also where the ledger has never held a row.
     """
     from ledgerlink.operators.reports import complete_counts
     spark = ledger.sparkSession
@@ -126,6 +133,5 @@ def commit_dates(ledger: DataFrame, dropped: DataFrame, dates: list, ledger_sink
     open_dates(spark, audit_sink, dates)
     ledger_sink.empty(spark, dates)
     ledger_sink.replace(ledger)
-    written = ledger_sink.read(spark)
-    kept = written.where(F.col("due_dt").isin(*dates)).groupBy("due_dt", "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
+    kept = read_outcomes(spark, ledger_sink).where(F.col("due_dt").isin(*dates)).groupBy("due_dt", "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
     audit_sink.replace(complete_counts(kept.unionByName(dropped)).select("outcome", "n_rows", "due_dt"))

@@ -60,6 +60,44 @@ def test_rerun_without_ledger_rows_leaves_none(spark, sf001, tmp_path):
     assert set(audit) == set(S.OUTCOMES) and {o for o, n in audit.items() if n} == {"unclassified"}
 
 
+def _tables_of_empty_first_date(spark, sf001, folder):
+    """Tables whose type dictionary starts on 2021-10-31, so that the day before gives no ledger rows."""
+    tables = _without_types(sf001, folder)
+    types = spark.read.parquet(os.path.join(sf001, "trx_type_dict.parquet"))
+    types.withColumn("start_dt", F.greatest("start_dt", F.lit("2021-10-31").cast("date"))).write.parquet(os.path.join(tables, "trx_type_dict.parquet"))
+    return tables
+
+
+@pytest.mark.parametrize("place", ["folder", "table"])
+def test_first_date_without_ledger_rows_is_closed(spark, sf001, tmp_path, place):
+    tables = _tables_of_empty_first_date(spark, sf001, tmp_path / "tables")
+    if place == "folder":
+        ledger, audit = L.Sink(path=str(tmp_path / "ledger")), L.Sink(path=str(tmp_path / "audit"))
+    else:
+        ledger, audit = (L.Sink(table=f"{t}_of_empty_date", options={"path": str(tmp_path / t)}) for t in ("ledger", "audit"))
+    first, second = dt.date(2021, 10, 30), dt.date(2021, 10, 31)
+    try:
+        backfill.run_reconcile(spark, tables, first, ledger, audit)
+        assert L.read_ledger(spark, ledger).count() == 0
+        assert L.committed_dates(spark, audit) == {first}
+        counts = {r.outcome: r.n_rows for r in L.read_audit(spark, audit).collect()}
+        assert set(counts) == set(S.OUTCOMES) and {o for o, n in counts.items() if n} == {"unclassified"}
+        assert backfill.run_backfill(spark, tables, ledger, audit, first, second) == [second]
+        assert spark_rows(L.read_ledger(spark, ledger)) == spark_rows(jobs.reconcile(spark, tables, second))
+    finally:
+        if place == "table":
+            for sink in (ledger, audit):
+                spark.sql(f"DROP TABLE IF EXISTS {sink.table}")
+
+
+def test_backfill_that_starts_with_an_empty_date(spark, sf001, tmp_path):
+    tables = _tables_of_empty_first_date(spark, sf001, tmp_path / "tables")
+    ledger, audit = str(tmp_path / "ledger"), str(tmp_path / "audit")
+    first, second = dt.date(2021, 10, 30), dt.date(2021, 10, 31)
+    assert backfill.run_backfill(spark, tables, ledger, audit, first, second) == [first, second]
+    assert spark_rows(L.read_ledger(spark, ledger)) == spark_rows(jobs.reconcile(spark, tables, second))
+
+
 def test_stop_between_the_writes_of_a_rerun_reopens_the_date(spark, sf001, tmp_path, monkeypatch):
     ledger_path, audit_path = str(tmp_path / "ledger"), str(tmp_path / "audit")
     backfill.run_reconcile(spark, sf001, "2021-10-31", ledger_path, audit_path)
@@ -219,6 +257,18 @@ def test_stream_reconcile_restarts_and_equals_backfill(spark, sf001, split_feeds
     assert same(audit, jobs.outcome_counts_by_date(spark, sf001))
 
 
+def test_stream_closes_dates_without_ledger_rows(spark, sf001, split_feeds, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    layout, _ = _arriving_tables(sf001, split_feeds, folder)
+    os.unlink(folder / "trx_type_dict")
+    spark.read.parquet(os.path.join(sf001, "trx_type_dict.parquet")).limit(0).write.parquet(str(folder / "trx_type_dict"))
+    rec = StreamReconciler(spark, layout, str(tmp_path / "work"))
+    rec.run_to_end()
+    assert L.read_ledger(spark, rec.ledger_path).count() == 0
+    assert max(L.committed_dates(spark, rec.audit_path)) == dt.date(2021, 10, 15)
+
+
 def test_stream_keeps_rows_that_arrive_after_their_date_was_closed(spark, sf001, tmp_path):
     """Three files per feed in no date order, one per trigger, with a stop in between."""
     folder = tmp_path / "in"
