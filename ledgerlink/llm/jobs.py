@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm import decontaminate, passages, personal_data, pieces, quality, secrets, simhash, toxicity, url_filter
+from ledgerlink.llm import byte_pairs, decontaminate, passages, personal_data, pieces, quality, secrets, simhash, toxicity, url_filter
 from ledgerlink.llm.marks import amount, listed
 
 # Verdicts for hosts, their subdomains and paths below; the longest fitting rule counts.
@@ -77,3 +77,12 @@ def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and edit distance."""
     return decontaminate.benchmark_matches(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def byte_pair_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document through byte-level BPE and back: how many tokens it has, and digests of their ids and of the decoded text."""
+    vocabulary = byte_pairs.load_vocabulary()
+    coded = byte_pairs.decode(byte_pairs.encode(read(spark, tables, "documents"), vocabulary), vocabulary)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
