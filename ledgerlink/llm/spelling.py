@@ -184,7 +184,7 @@ def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int =
     if dominance < 2:
         raise ValueError("a form must be more frequent than its variants")
     vocabulary = written(count_words(docs, least_length, least_count), "vocabulary")
-    pairs = near_pairs(vocabulary)
+    pairs = written(near_pairs(vocabulary), "pairs")
     both = pairs.union(pairs.select("b", "n_b", "a", "n_a"))
     best = both.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("n_b"), "b")).alias("best"))
     usual = -F.col("best.col1") >= dominance * F.col("n")
