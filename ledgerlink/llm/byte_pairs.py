@@ -33,6 +33,8 @@ WORDS = r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s
 LATIN_WORDS = r" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 # Other scripts, separators, and small digits and fractions, which the two patterns see differently.
 NOT_LATIN = r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]"
+# Remembered answers to "do these neighbours stay apart?", at most.
+MOST_PAIRS = 300_000
 UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges")
 
 
@@ -133,6 +135,8 @@ class Borders:
         key = left << 32 | right
         answer = self.apart.get(key)
         if answer is None:
+            if len(self.apart) > MOST_PAIRS:
+                self.apart.clear()
             ranks, starts = self.ranks, self.edge(right, 0)
             answer = True
             for a, a_ends in self.edge(left, 1):
@@ -159,17 +163,17 @@ class Trie:
     def clear(self) -> None:
         self.next: dict[int, int] = {}
         self.token, self.before = array("i", [-1]), array("i", [0])
-        self.borders.apart.clear()
 
     def insert(self, word: bytes) -> int:
         """The node of ``word``. Beginnings that are new get their state from those above them."""
-        following, token, ids, longest, stay_apart = self.next, self.token, self.ids, self.longest, self.borders.stay_apart
-        node, path = 0, [0]
+        following, token, ids, stay_apart = self.next, self.token, self.ids, self.borders.stay_apart
+        node, path, start = 0, [0], 0
         for end, byte in enumerate(word, 1):
             step = node << 8 | byte
             node = following.get(step)
             if node is None:
-                for start in range(max(0, end - longest), end):
+                # Only one token fits. It mostly starts where the last one did, or a little later.
+                for start in (*range(start, end), *range(start - 1, max(0, end - self.longest) - 1, -1)):
                     last = ids.get(word[start:end])
                     if last is not None and (not start or stay_apart(token[path[start]], last)):
                         break
@@ -204,10 +208,13 @@ class Numbers(dict):
 
 
 class Encoder:
-    """Encodes texts batch by batch; words met before are remembered until the trie has ``most_nodes``."""
+    """Encodes texts batch by batch.
 
-    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 1_000_000):
-        self.trie, self.most_nodes = Trie(vocabulary), most_nodes
+    Up to about ``most_words`` encodings are remembered; the trie, which only new words need, starts anew beyond ``most_nodes``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, most_words: int = 500_000, most_nodes: int = 300_000):
+        self.trie, self.most_words, self.most_nodes = Trie(vocabulary), most_words, most_nodes
         self.any_words, self.latin_words = regex.compile(WORDS).findall, re.compile(LATIN_WORDS).findall
         self.not_latin = re.compile(NOT_LATIN).search
         self.special = vocabulary.special
@@ -215,7 +222,6 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.trie.clear()
         self.numbers = Numbers({text: i for i, text in enumerate(self.special)})
         self.ids, self.at = np.array(list(self.special.values()), dtype=np.int32), np.arange(len(self.special) + 1)
 
@@ -234,8 +240,10 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts one after the other, and where each text's begin and the last ends."""
-        if len(self.trie.token) > self.most_nodes:
+        if len(self.numbers) > self.most_words:
             self._forget()
+        if len(self.trie.token) > self.most_nodes:
+            self.trie.clear()
         numbers, known = self.numbers, len(self.numbers)
         found, counts = [], []
         for text in texts:
@@ -292,10 +300,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give an empty text, unknown ids nothing, and bytes that are no UTF-8 become replacement characters.
     """
 
+    spelled = dict(enumerate(vocabulary.tokens))
+
     def work(batches):
-        spelled = dict(enumerate(vocabulary.tokens))
         for batch in batches:
-            texts = [b"".join([spelled.get(i, b"") for i in ids]).decode(errors="replace") for ids in batch.column("ids").to_pylist()]
+            texts = [b"".join([spelled.get(i, b"") for i in ids.values.to_numpy().tolist()]).decode(errors="replace") for ids in batch.column("ids")]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": pa.array(texts, pa.string())})
 
     ids = F.coalesce("ids", F.array().cast("array<int>"))

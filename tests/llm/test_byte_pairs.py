@@ -59,7 +59,7 @@ def test_latin_texts_split_like_others(vocabulary):
 
 
 def test_forgetting_words_changes_nothing(vocabulary, library):
-    encoder = byte_pairs.Encoder(vocabulary, most_nodes=2)
+    encoder = byte_pairs.Encoder(vocabulary, most_words=2, most_nodes=2)
     for text in ("some more words than that", "some <|endoftext|>", "more"):
         assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
