@@ -9,8 +9,9 @@ the path that merging itself produces.
 
 from __future__ import annotations
 
+import hashlib
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -24,7 +25,7 @@ from ledgerlink.llm.text_arrays import map_texts, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Remembered answers to "do these neighbours stay apart?", at most.
-MOST_PAIRS = 500_000
+MOST_PAIRS = 1_000_000
 # Words are matched in groups of about this many bytes, as every byte begins several pieces.
 GROUP_BYTES = 250_000
 
@@ -34,13 +35,14 @@ class Vocabulary:
     """The pieces of a byte-pair model.
 
     ``ids`` holds those that can occur in an encoding, ``bytes`` the id of each fallback byte.
+    ``key`` tells vocabularies apart.
     """
 
     pieces: list[str]
     scores: dict[str, float]
     ids: dict[str, int]
     bytes: np.ndarray
-    apart: dict[int, bool] = field(default_factory=dict)
+    key: str
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair merging as defined: join the best-scored neighbours, the leftmost of equals, until none can."""
@@ -52,20 +54,6 @@ class Vocabulary:
             i = min(options)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether merging leaves each pair of neighbouring pieces as it is."""
-        keys, where = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
-        if len(self.apart) > MOST_PAIRS:
-            self.apart.clear()
-        answers = []
-        for key in keys.tolist():
-            answer = self.apart.get(key)
-            if answer is None:
-                a, b = self.pieces[key >> 32], self.pieces[key & 0xFFFFFFFF]
-                answer = self.apart[key] = self.merge(a + b) == [a, b]
-            answers.append(answer)
-        return np.array(answers, dtype=bool)[where]
-
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a SentencePiece model file; by default the one in the folder that TOKENIZER_DIR names.
@@ -75,7 +63,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     """
     model = sentencepiece_model_pb2.ModelProto()
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
-        model.ParseFromString(file.read())
+        raw = file.read()
+    model.ParseFromString(raw)
     rules, kinds = model.normalizer_spec, model.SentencePiece
     if (model.trainer_spec.model_type != model.trainer_spec.BPE or not model.trainer_spec.byte_fallback or rules.precompiled_charsmap
             or rules.remove_extra_whitespaces or not rules.add_dummy_prefix or model.trainer_spec.treat_whitespace_as_suffix):
@@ -85,7 +74,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     if any(SPACE in p.lstrip(SPACE) or "\n" in p or not set(p) <= scores.keys() for p in scores):
         raise ValueError("pieces may not span words or hold characters that are not pieces")
     fallback = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
-    vocabulary = Vocabulary(pieces, scores, {}, np.array([fallback[f"<0x{b:02X}>"] for b in range(256)]))
+    vocabulary = Vocabulary(pieces, scores, {}, np.array([fallback[f"<0x{b:02X}>"] for b in range(256)]), hashlib.sha256(raw).hexdigest())
     # A piece that merging never forms can't be part of an encoding.
     vocabulary.ids.update((p, i) for i, p in enumerate(pieces) if p in scores and vocabulary.merge(p) == [p])
     return vocabulary
@@ -116,61 +105,93 @@ def suffix_array(data: np.ndarray, size: int, depth: int) -> np.ndarray:
         keys, reach = both[order], 2 * reach
 
 
-def occurrences(data: np.ndarray, order: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The range of each piece in a suffix array, by a binary search of all pieces at once."""
-    longest = -(-max(map(len, pieces)) // 8)
-    padded = np.frombuffer(b"".join(p.ljust(8 * longest, b"\0") for p in pieces), dtype=">u8").reshape(-1, longest).astype(np.uint64)
-    own_bytes = np.clip(np.array(list(map(len, pieces)))[:, None] - 8 * np.arange(longest), 0, 8)
-    masks = np.array([0, *((1 << 64) - (1 << 8 * (8 - n)) for n in range(1, 9))], dtype=np.uint64)[own_bytes]
-
-    def bound(past_equals: bool) -> np.ndarray:
-        low, high = np.zeros(len(pieces), dtype=np.int64), np.full(len(pieces), len(order))
-        while (low < high).any():
-            middle = (low + high) // 2
-            at = order[np.minimum(middle, len(order) - 1)]
-            before, same = np.zeros(len(pieces), dtype=bool), np.ones(len(pieces), dtype=bool)
-            for k in range(longest):
-                block = _blocks(data, at, k) & masks[:, k]
-                before |= same & (block < padded[:, k])
-                same &= block == padded[:, k]
-            before = (before | same & past_equals) & (low < high)
-            low, high = np.where(before, middle + 1, low), np.where(before | (low >= high), high, middle)
-        return low
+class Matcher:
+    """What matching needs to know of a vocabulary, worked out once.
 
-    return bound(False), bound(True)
+    Pieces are numbered as in ``Vocabulary.ids``; ``apart`` keeps answers about neighbours, sorted by ``asked``.
+    """
 
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        spelled = [p.encode() for p in vocabulary.ids]
+        self.id = np.array(list(vocabulary.ids.values()), dtype=np.int32)
+        self.length = np.array(list(map(len, spelled)), dtype=np.int32)
+        self.single = np.array([len(p) == 1 for p in vocabulary.ids])
+        self.blocks = -(-int(self.length.max()) // 8)
+        self.padded = np.frombuffer(b"".join(p.ljust(8 * self.blocks, b"\0") for p in spelled), dtype=">u8").reshape(-1, self.blocks).astype(np.uint64)
+        own_bytes = np.clip(self.length[:, None] - 8 * np.arange(self.blocks), 0, 8)
+        self.masks = np.array([0, *((1 << 64) - (1 << 8 * (8 - n)) for n in range(1, 9))], dtype=np.uint64)[own_bytes]
+        self.asked, self.apart = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
+
+    def occurrences(self, data: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of each piece in a suffix array, by a binary search of all pieces at once."""
+
+        def bound(past_equals: bool) -> np.ndarray:
+            low, high = np.zeros(len(self.id), dtype=np.int64), np.full(len(self.id), len(order))
+            while (low < high).any():
+                middle = (low + high) // 2
+                at = order[np.minimum(middle, len(order) - 1)]
+                block = _blocks(data, at, 0) & self.masks[:, 0]
+                before, same = block < self.padded[:, 0], np.flatnonzero(block == self.padded[:, 0])
+                for k in range(1, self.blocks):
+                    block = _blocks(data, at[same], k) & self.masks[same, k]
+                    before[same] = block < self.padded[same, k]
+                    same = same[block == self.padded[same, k]]
+                before[same] = past_equals
+                before &= low < high
+                low, high = np.where(before, middle + 1, low), np.where(before | (low >= high), high, middle)
+            return low
+
+        return bound(False), bound(True)
 
-def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each pair of neighbouring pieces, given by id, as it is."""
+        keys, where = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+        at = np.searchsorted(self.asked, keys)
+        known = np.zeros(len(keys), dtype=bool)
+        inside = at < len(self.asked)
+        known[inside] = self.asked[at[inside]] == keys[inside]
+        answers = np.zeros(len(keys), dtype=bool)
+        answers[known] = self.apart[at[known]]
+        pieces, merge = self.vocabulary.pieces, self.vocabulary.merge
+        pairs = [[pieces[key >> 32], pieces[key & 0xFFFFFFFF]] for key in keys[~known].tolist()]
+        answers[~known] = [merge(a + b) == [a, b] for a, b in pairs]
+        if pairs:
+            if len(self.asked) > MOST_PAIRS:
+                self.asked, self.apart = keys, answers
+            else:
+                self.asked, self.apart = np.insert(self.asked, at[~known], keys[~known]), np.insert(self.apart, at[~known], answers[~known])
+        return answers[where]
+
+
+def encode_words(words: list[bytes], matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words' pieces one after the other, and where each word's begin and the last ends."""
     # A byte that no text holds ends each word, and eight more end the text.
     data = np.frombuffer(b"\xff".join(words) + b"\xff" * 65, dtype=np.uint8)
     size = len(data) - 64
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
-    known = list(vocabulary.ids.items())
-    spelled = [p.encode() for p, _ in known]
-    order = suffix_array(data, size, max(map(len, spelled)))
-    low, high = occurrences(data, order, spelled)
+    order = suffix_array(data, size, int(matcher.length.max())).astype(np.int32)
+    low, high = matcher.occurrences(data, order)
     count = high - low
-    piece = np.repeat(np.arange(len(known)), count)
+    piece = np.repeat(np.arange(len(count), dtype=np.int32), count)
     start = order[np.arange(count.sum()) + np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count)]
-    end = start + np.array(list(map(len, spelled)))[piece]
-    piece = np.array([i for _, i in known])[piece]
+    end = start + matcher.length[piece]
 
     # Characters that are no piece become single edges without an id.
     heads = np.flatnonzero((data[:size] & 0xC0 != 0x80) & (data[:size] != 0xFF))
     width = np.select([data[heads] < 0x80, data[heads] < 0xE0, data[heads] < 0xF0], [1, 2, 3], 4)
     single = np.zeros(size + 1, dtype=bool)
-    single[start[np.isin(piece, [i for p, i in known if len(p) == 1])]] = True
+    single[start[matcher.single[piece]]] = True
     odd = ~single[heads]
-    start = np.concatenate((start, heads[odd]))
-    end = np.concatenate((end, heads[odd] + width[odd]))
-    piece = np.concatenate((piece, np.full(odd.sum(), -1)))
+    start = np.concatenate((start, heads[odd].astype(np.int32)))
+    end = np.concatenate((end, (heads[odd] + width[odd]).astype(np.int32)))
+    piece = np.concatenate((matcher.id[piece], np.full(odd.sum(), -1, dtype=np.int32)))
 
-    word = np.searchsorted(starts, start, "right") - 1
-    depth = end - starts[word]
+    begin = np.repeat(starts, np.diff(starts, append=size)).astype(np.int32)[start]
+    depth = end - begin
     by_position = np.argsort(depth)
-    start, end, piece, begins = start[by_position], end[by_position], piece[by_position], (start == starts[word])[by_position]
+    start, end, piece, begins = start[by_position], end[by_position], piece[by_position], (start == begin)[by_position]
     cuts = np.searchsorted(depth[by_position], np.arange(1, int(depth.max(initial=0)) + 2))
     last, came = np.full(size + 1, -2), np.zeros(size + 1, dtype=np.int64)
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -179,7 +200,7 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray
         before, own = last[start[a:b]], piece[a:b]
         fits = begins[a:b] | ((before == -1) | (own == -1)) & (before != -2)
         ask = np.flatnonzero(~fits & (before != -2))
-        fits[ask] = vocabulary.stay_apart(before[ask], own[ask])
+        fits[ask] = matcher.stay_apart(before[ask], own[ask])
         last[end[a:b][fits]], came[end[a:b][fits]] = own[fits], start[a:b][fits]
 
     steps, at, owner = [], ends.copy(), np.arange(len(words))
@@ -194,7 +215,7 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray
     ids = last[end]
     spread = np.where(ids == -1, end - start, 1)
     place = np.arange(spread.sum()) - np.repeat(np.concatenate(([0], np.cumsum(spread)[:-1])), spread)
-    ids = np.where(np.repeat(ids == -1, spread), vocabulary.bytes[data[np.repeat(start, spread) + place]], np.repeat(ids, spread))
+    ids = np.where(np.repeat(ids == -1, spread), matcher.vocabulary.bytes[data[np.repeat(start, spread) + place]], np.repeat(ids, spread))
     return ids.astype(np.int32), np.concatenate(([0], np.cumsum(np.bincount(owner, spread, len(words)).astype(np.int64))))
 
 
@@ -216,7 +237,7 @@ class Encoder:
     """Encodes texts batch by batch; words met before are remembered, up to about ``most_words``."""
 
     def __init__(self, vocabulary: Vocabulary, most_words: int = 400_000):
-        self.vocabulary, self.most_words = vocabulary, most_words
+        self.matcher, self.most_words = Matcher(vocabulary), most_words
         self._forget()
 
     def _forget(self) -> None:
@@ -228,7 +249,7 @@ class Encoder:
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(words)]
         ids, at, size = [self.ids], [self.at], len(self.ids)
         for a, b in zip(cuts, cuts[1:]):
-            more, ends = encode_words(words[a:b], self.vocabulary)
+            more, ends = encode_words(words[a:b], self.matcher)
             ids.append(more)
             at.append(ends[1:] + size)
             size += len(more)
@@ -264,6 +285,17 @@ class Decoder:
         return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+_CODERS: dict[str, tuple[Encoder, Decoder]] = {}
+
+
+def process_coders(vocabulary: Vocabulary) -> tuple[Encoder, Decoder]:
+    """This process's encoder and decoder, so that a later task knows the words of earlier ones."""
+    if vocabulary.key not in _CODERS:
+        _CODERS.clear()
+        _CODERS[vocabulary.key] = Encoder(vocabulary), Decoder(vocabulary)
+    return _CODERS[vocabulary.key]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode every text: ``doc_id``, ``ids`` and ``exact``, whether decoding gives the text back.
 
@@ -271,12 +303,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decodes to a blank. Null and empty texts have no ids. Every row is returned.
     """
 
-    coders: list = []
-
     def work(part):
-        if not coders:
-            coders.extend((Encoder(vocabulary), Decoder(vocabulary)))
-        encoder, decoder = coders
+        encoder, decoder = process_coders(vocabulary)
         texts = part.column("text").to_pylist()
         ids, offsets = encoder.encode(texts)
         flat, cuts = ids.tolist(), offsets.tolist()
