@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import decontaminate, i_match, passages, url_filter
@@ -152,7 +153,7 @@ def test_fingerprints(spark):
     rows = [(i, t, " ".join([*t.split()[1:], "edited"])) for i, t in enumerate(texts)] + [(300, None, ""), (301, "Unseen WORDS only", "only unseen, words"), (302, "", "term1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, changed string")
     lexicon = i_match.choose_lexicon(docs, least_share=0.02)
-    assert 200 < sum(map(len, lexicon.parts)) <= 300
+    assert 200 < sum(t != 0 for t in lexicon.table) <= 300
     prints = i_match.add_fingerprints(docs, lexicon, {"text": "own", "changed": "other"})
     assert not any("Python" in line or "Pandas" in line for line in prints._jdf.queryExecution().toString().splitlines())
     near = {r.doc_id: r.near for r in prints.select("doc_id", i_match.likeness("own", "other").alias("near")).collect()}
@@ -164,4 +165,29 @@ def test_fingerprints(spark):
 
 def test_lexicon_holds_every_term_of_the_band(spark):
     docs = spark.createDataFrame([(i, " ".join(f"term{i}x{j}" for j in range(600))) for i in range(10)], "doc_id long, text string")
-    assert sum(map(len, i_match.choose_lexicon(docs).parts)) == 6000
+    assert sum(t != 0 for t in i_match.choose_lexicon(docs, most_share=1, least_count=1).table) == 6000
+
+
+def test_likeness_counts_small_lexicons_with_equal_terms(spark):
+    rng = random.Random(6)
+    terms = [f"term{i}" for i in range(500)]
+    rows = [(i, " ".join(rng.sample(terms, rng.randint(0, 300))), " ".join(rng.sample(terms, rng.randint(0, 300)))) for i in range(60)]
+    rows += [(60 + i, text, " ".join(text.split()[20:] + terms[:5])) for i, text, _ in rows[:60]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    signed = lambda data: (xxhash.xxh64_intdigest(data, 42) + 2**63) % 2**64 - 2**63
+    hashes = {t: signed(t.encode()) for t in terms}
+    part = {t: signed(h.to_bytes(8, "little", signed=True)) % i_match.PARTS for t, h in hashes.items()}
+    known = set(terms[:400])
+    prints = i_match.add_fingerprints(docs, i_match.make_lexicon([hashes[t] for t in known]), {"text": "a", "other": "b"})
+    near = {r.doc_id: r.near for r in prints.select("doc_id", i_match.likeness("a", "b").alias("near")).collect()}
+
+    def dealt(text):
+        parts = {}
+        for t in known & set(text.split()):
+            parts.setdefault(part[t], set()).add(t)
+        return parts
+
+    for i, text, other in rows:
+        a, b = dealt(text), dealt(other)
+        if a and b:
+            assert near[i] == pytest.approx(sum(a[p] == b.get(p) for p in a) / len(a.keys() | b.keys()))
