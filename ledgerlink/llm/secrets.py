@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import chains
-from ledgerlink.llm.labelled import sample_ids
+from ledgerlink.llm.labelled import hashed_sample, sample_ids
 from ledgerlink.llm.marks import MARK, MARKS, runs_with_digits
 from ledgerlink.llm.text_arrays import map_texts
+from ledgerlink.session import written
 
 KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
@@ -119,8 +120,8 @@ def fit_tagger(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_win
         return pa.record_batch({"window": pa.array(rows, pa.binary())})
 
     chosen = sample_ids(docs.select("doc_id"), max_documents)
-    rows = (map_texts(docs.select("doc_id", "text").join(chosen, "doc_id"), work, "window binary", ())
-            .orderBy(F.xxhash64("window"), "window").limit(max_windows).collect())
+    seen = written(map_texts(docs.select("doc_id", "text").join(chosen, "doc_id"), work, "window binary", ()), "windows")
+    rows = hashed_sample(seen, max_windows, "window").collect()
     items = [np.frombuffer(r.window, dtype=np.int32).reshape(-1, len(_SIZES) + 1) for r in rows]
     if not items:
         return chains.ChainModel(np.zeros((_SIZES.sum(), 3)), np.zeros((3, 3)))
