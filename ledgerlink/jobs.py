@@ -552,3 +552,51 @@ def tie_resolution_by_score(spark, tables, first=None, last=None, threshold: flo
     model = scoring.fit(training) if training.select("label").distinct().count() == 2 else None
     ties = scoring.tied_pairs(plan.eligible_rows.where("outcome = 'ambiguous'"), groups_e, totals_e)
     return scoring.settle_ties(model, ties, threshold)
+
+
+def learned_card_linking(spark, tables, first=None, last=None, threshold: float = 0.5) -> DataFrame:
+    """Card-payment postings linked to their card transactions of any load date, each transaction to one posting at most.
+
+    The model learns from hand-checked postings of odd key; even keys are left for ``learned_card_linking_quality``.
+    """
+    from ledgerlink.operators import linking
+    from ledgerlink.session import written
+    postings = Q.latest_delivery(plan_for(spark, tables, date_range(spark, tables, first, last)).card_postings, "crnt_acct_trx_key")
+    pairs = written(linking.pair_features(linking.possible_pairs(linking.posting_sides(postings), linking.card_sides(card_dedup_latest(spark, tables))))
+                    .select("crnt_acct_trx_key", "trx_key", "mcc_cd", *linking.FEATURES), "pairs")
+    model = linking.fit_links(pairs, T.load_reviews(spark, tables).where("crnt_acct_trx_key % 2 != 0"))
+    return linking.link(pairs, model, threshold)
+
+
+def learned_card_linking_quality(spark, tables, first=None, last=None, threshold: float = 0.5) -> DataFrame:
+    """Precision and recall of the learned links on the hand-checked postings that the model has not seen."""
+    from ledgerlink.operators import linking
+    held_out = T.load_reviews(spark, tables).where("crnt_acct_trx_key % 2 = 0")
+    return linking.link_quality(learned_card_linking(spark, tables, first, last, threshold), held_out)
+
+
+# Dictionaries -----------------------------------------------------------------------
+
+def repaired_dictionaries(spark, tables) -> DataFrame:
+    """Both dictionaries with at most one version of a key a day."""
+    from ledgerlink.operators import versions
+    layout = T.as_layout(tables)
+    return versions.repair_versions(versions.dictionary_versions(
+        T.conform(layout.read(spark, "products"), S.PRODUCT_COLUMNS, "products"), T.conform(layout.read(spark, "trx_types"), S.TRX_TYPE_COLUMNS, "trx_types")))
+
+
+def write_repaired_dictionaries(spark, tables, folder: str) -> dict[str, str]:
+    """Write the repaired dictionaries below ``folder`` in the form that reconciliation reads; returns the path of each.
+
+    Columns that reconciliation doesn't use are null, as a repaired version may stem from several given ones.
+    Pass them on as ``own_options={"products": {"path": ...}, "trx_types": {"path": ...}}`` of a ``TableLayout``.
+    """
+    rows = repaired_dictionaries(spark, tables)
+    columns = {"products": ("product_hierarchy", S.PRODUCT_COLUMNS, {"prd_key": "code", "prd_lvl4_cd": "value"}),
+               "trx_types": ("trx_type_dict", S.TRX_TYPE_COLUMNS, {"trx_cd": "code", "cat_data_prep_cd": "value"})}
+    paths = {}
+    for name, (dim, wanted, source) in columns.items():
+        paths[name] = f"{folder.rstrip('/')}/{dim}.parquet"
+        rows.where(F.col("dim") == dim).select(
+            *((F.col(source.get(c, c)) if source.get(c, c) in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in wanted)).write.parquet(paths[name])
+    return paths

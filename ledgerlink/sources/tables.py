@@ -38,7 +38,8 @@ class TableLayout:
     ``root`` is a folder holding one dataset per table (``<root>/<name><suffix>``).
     With ``fmt="table"`` the names are catalog tables or views and ``root`` is ignored.
     Without ``root`` a source is addressed by ``fmt`` and options alone.
-    ``options`` go to every reader and ``own_options`` to that of one table, unchanged.
+    ``options`` go to every reader and ``own_options`` to that of one table, unchanged; a ``path``
+    among the latter goes before ``root``.
     """
 
     root: str | None = None
@@ -52,8 +53,9 @@ class TableLayout:
         name = self.names[logical]
         if self.fmt == "table":
             return spark.table(name)
-        reader = spark.read.format(self.fmt).options(**self.options, **self.own_options.get(logical, {}))
-        return reader.load() if self.root is None else reader.load(self.path(logical))
+        own = self.own_options.get(logical, {})
+        reader = spark.read.format(self.fmt).options(**self.options, **own)
+        return reader.load() if self.root is None or "path" in own else reader.load(self.path(logical))
 
     def path(self, logical: str) -> str:
         return f"{self.root.rstrip('/')}/{self.names[logical]}{self.suffix}"
