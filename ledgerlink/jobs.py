@@ -554,6 +554,13 @@ def tie_resolution_by_score(spark, tables, first=None, last=None, threshold: flo
     return scoring.settle_ties(model, ties, threshold)
 
 
+def tie_resolution_counts(spark, tables, first=None, last=None, threshold: float = 0.5) -> DataFrame:
+    """One row: the ``threshold``, how many postings ties left ambiguous and how many of them ``tie_resolution_by_score`` settles."""
+    settled = tie_resolution_by_score(spark, tables, first, last, threshold)
+    return settled.agg(F.count("*").alias("n_ambiguous"), F.count_if("resolved").alias("n_resolved")).select(
+        F.lit(float(threshold)).alias("threshold"), "n_ambiguous", "n_resolved")
+
+
 def learned_card_linking(spark, tables, first=None, last=None, threshold: float = 0.5) -> DataFrame:
     """Card-payment postings linked to their card transactions of any load date, each transaction to one posting at most.
 

@@ -92,14 +92,16 @@ def test_ties_are_settled_as_clerks_link_them(spark, sf1):
     assert not ties.duplicated(["crnt_acct_trx_key", "due_dt"]).any()
     assert len(ties.merge(ambiguous)) == len(ties) > 100
     assert ties.score.between(0, 1).all() and ties.resolved.mean() >= 0.5 and (ties.n_candidates >= 2).all()
-    links = T.load_reviews(spark, sf1).where("crnt_acct_trx_key % 2 = 0").dropna().toPandas()[["crnt_acct_trx_key", "trx_key"]].drop_duplicates()
+    links = T.load_reviews(spark, sf1).where("crnt_acct_trx_key % 2 = 0").toPandas()[["crnt_acct_trx_key", "trx_key"]].drop_duplicates()
     cards = T.load_cards(spark, sf1, ("2021-10-01", "2021-11-03")).select("trx_key", "due_dt", "dbc_key", "mcc_cd", "trx_dt", "trx_city_nm").distinct().toPandas()
     judged = ties[ties.resolved].merge(links).merge(cards, on=["trx_key", "due_dt"], how="left")
     judged["right"] = ((judged.g_dbc_key == judged.dbc_key) & (judged.g_mcc_cd == judged.mcc_cd) & (judged.g_trx_dt == judged.trx_dt)
                        & (judged.g_trx_city_nm.fillna("") == judged.trx_city_nm.fillna("")))
+    # Where clerks found no card at all, any choice is wrong.
     per_posting = judged.groupby(["crnt_acct_trx_key", "due_dt"]).right.any()
-    print(len(per_posting), per_posting.mean())
     assert len(per_posting) < 50 or per_posting.mean() >= 0.9
+    counts = jobs.tie_resolution_counts(spark, sf1).first()
+    assert (counts.threshold, counts.n_ambiguous, counts.n_resolved) == (0.5, len(ties), ties.resolved.sum())
 
 
 def test_pass_precision_of_checked_postings(spark, sf1):
