@@ -4,8 +4,10 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlink.llm import chains, quality, toxicity
+from ledgerlink.llm.labelled import hashed_sample
 
 DOCS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -82,3 +84,10 @@ def test_chain_recursions_match_enumeration():
         assert np.allclose(found[start:start + n], expected)
         assert tuple(best[start:start + n]) == max(paths, key=lambda p: p[1])[0]
     assert np.allclose(pairs, expected_pairs)
+
+
+@pytest.mark.parametrize("most", [0, 7, 300, 5000])
+def test_hashed_sample_has_the_smallest_hashes(spark, most):
+    rows = spark.range(2000).withColumnRenamed("id", "doc_id").repartition(7)
+    expected = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(most).collect()]
+    assert [r.doc_id for r in hashed_sample(rows, most, "doc_id").collect()] == expected
