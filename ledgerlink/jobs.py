@@ -7,6 +7,7 @@ default to the whole span of the postings feed.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,21 @@ def reconcile_with_card_lookahead(spark, tables, run_date=DEFAULT_RUN_DATE, last
     return ReconcilePlan(inputs | {"cards": cards.withColumn("due_dt", F.lit(date))}).ledger
 
 
+def _last_card_date(spark, tables):
+    return T.as_layout(tables).read(spark, "cards").agg(F.max("due_dt")).first()[0]
+
+
+def open_items_ledger(spark, tables, first=None, last=None, last_card_date=None) -> DataFrame:
+    """The ledger of a range of load dates, each card payment settled on the first day its card rows allow, or left open.
+
+    ``last_card_date`` is the last load date of card rows to wait for, by default the last there is.
+    ``plans.open_items.run_day`` keeps the same ledger as a table, day by day.
+    """
+    from ledgerlink.plans import open_items
+    dates = date_range(spark, tables, first, last)
+    return open_items.open_items(spark, tables, dates, last_card_date or _last_card_date(spark, tables) or dates.last)
+
+
 def reconcile_literal(spark, tables, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """The legacy job's four appends for one load date, tagged with their write stage."""
     from ledgerlink.plans.literal import reconcile_literal as literal_plan
@@ -582,6 +598,41 @@ def learned_card_linking_quality(spark, tables, first=None, last=None, threshold
     return linking.link_quality(learned_card_linking(spark, tables, first, last, threshold), held_out)
 
 
+def _evidence(spark, tables, first, last):
+    from ledgerlink.operators import evidence
+    cards = T.conform(T.as_layout(tables).read(spark, "cards"), S.CARD_COLUMNS, "cards")
+    postings = plan_for(spark, tables, date_range(spark, tables, first, last)).card_postings
+    counted = evidence.evidence_counts(evidence.posting_rows(postings), evidence.card_rows(cards)).collect()  # 32 rows at most
+    fields = np.array([[r[f] for f in evidence.FIELDS] for r in counted], dtype=bool).reshape(-1, len(evidence.FIELDS))
+    n = np.array([r.n_pairs for r in counted], dtype=float)
+    return evidence.FIELDS, counted, fields, evidence.fit_evidence(fields, n)
+
+
+def match_evidence_without_reviews(spark, tables, first=None, last=None) -> DataFrame:
+    """How likely each combination of agreeing fields means that posting and card transaction are one purchase.
+
+    Learned from the pairs' counts alone, for banks without hand-checked links.
+    """
+    names, counted, fields, model = _evidence(spark, tables, first, last)
+    rows = [(*(r[f] for f in names), r.n_pairs, float(p)) for r, p in zip(counted, model.probability(fields))]
+    return spark.createDataFrame(rows, ", ".join(f"{f} boolean" for f in names) + ", n_pairs bigint, match_probability double")
+
+
+def match_evidence_frequencies(spark, tables, first=None, last=None) -> DataFrame:
+    """The model behind ``match_evidence_without_reviews``: how often each field agrees in matches and in other pairs, and the share of matches."""
+    names, _, _, model = _evidence(spark, tables, first, last)
+    rows = [(f, float(a), float(b), model.share) for f, a, b in zip(names, model.in_matches, model.in_others)]
+    return spark.createDataFrame(rows, "field string, in_matches double, in_others double, share_of_matches double")
+
+
+def match_tolerance_sweep(spark, tables) -> DataFrame:
+    """What more slack in days and amounts gains and costs, judged by hand-checked links."""
+    from ledgerlink.operators import tolerance
+    layout = T.as_layout(tables)
+    return tolerance.tolerance_sweep(T.conform(layout.read(spark, "postings"), S.POSTING_COLUMNS, "postings"),
+                                     T.conform(layout.read(spark, "cards"), S.CARD_COLUMNS, "cards"), T.load_reviews(spark, tables))
+
+
 # Dictionaries -----------------------------------------------------------------------
 
 def repaired_dictionaries(spark, tables) -> DataFrame:

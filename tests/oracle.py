@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["acct_postings", "card_trx", "product_hierarchy", "trx_type_dict"]
+TABLES = ["acct_postings", "card_trx", "product_hierarchy", "trx_type_dict", "reviewed_links"]
 
 
 def duck(tables_dir: str):
