@@ -625,6 +625,14 @@ def match_evidence_frequencies(spark, tables, first=None, last=None) -> DataFram
     return spark.createDataFrame(rows, "field string, in_matches double, in_others double, share_of_matches double")
 
 
+def one_to_one_card_assignment(spark, tables, first=None, last=None) -> DataFrame:
+    """Card transactions of all load dates assigned to card-payment postings so that none is used twice and the whole fits best."""
+    from ledgerlink.operators import assignment, evidence
+    cards = T.conform(T.as_layout(tables).read(spark, "cards"), S.CARD_COLUMNS, "cards")
+    postings = plan_for(spark, tables, date_range(spark, tables, first, last)).card_postings
+    return assignment.assign(evidence.posting_rows(postings), evidence.card_rows(cards), cards.select("trx_key", "mcc_cd"))
+
+
 def match_tolerance_sweep(spark, tables) -> DataFrame:
     """What more slack in days and amounts gains and costs, judged by hand-checked links."""
     from ledgerlink.operators import tolerance
