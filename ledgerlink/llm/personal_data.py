@@ -1,7 +1,8 @@
 """Personal data found by rules, and by contexts that the rules' finds reveal.
 
 E-mail and IP addresses, card and phone numbers of certain form are the seeds.
-The word before a find is its lexical pattern.
+The words around a find are its lexical patterns: the two before it, the two after it,
+and the nearest one on each side. No single word is a pattern.
 Patterns and the values found in them form a graph: a pattern is as credible as
 the values it brings, a value as the patterns that bring it. Credible patterns then
 mark values that no rule accepts, such as a phone number without country code.
@@ -11,9 +12,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.marks import MARK, MARKS, runs_with_digits
@@ -30,6 +32,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _BLANK = re.compile(r"\s")
 _GROUP = re.compile(r"[0-9().-]+(?:\s[0-9().-]+)*")
+_DIGIT = re.compile(r"[0-9]")
+# Longer runs of characters are no words of a context; longer values are compared by their hash.
+LONGEST_WORD = 80
 _EDGE = "\"'`.,;:!?()[]{}<>*#$%&|"
 
 
@@ -69,10 +74,44 @@ def rule_finds(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _word_beside(text: str, at: int, step: int) -> tuple[str, int]:
+    """The next word before (``step`` -1) or after (1) a place, and where it ends on the far side. Punctuation alone is no word."""
+    limit = 0 if step < 0 else len(text)
+    here = lambda i: text[i - 1 if step < 0 else i]
+    while at != limit:
+        while at != limit and here(at).isspace():
+            at += step
+        near = at
+        while at != limit and abs(at - near) <= LONGEST_WORD and not here(at).isspace():
+            at += step
+        if abs(at - near) > LONGEST_WORD:
+            break
+        word = text[min(near, at):max(near, at)].strip(_EDGE + "-").lower()
+        if word:
+            return word, at
+    return "", limit
+
+
+def patterns_around(text: str, start: int, end: int) -> list[str]:
+    """The patterns of two words each that surround a value, which ``_`` stands for; fewer at the ends of a text."""
+    before, at = _word_beside(text, start, -1)
+    second_before, _ = _word_beside(text, at, -1)
+    after, at = _word_beside(text, end, 1)
+    second_after, _ = _word_beside(text, at, 1)
+    return [" ".join(words) for words in ((second_before, before, "_"), (before, "_", after), ("_", after, second_after)) if all(words)]
+
+
+def _may_be(value: str) -> list[str]:
+    """The kinds whose rough form a value has, which a context alone does not show."""
+    digits = len(_DIGIT.findall(value))
+    fits = {"email": "@" in value, "ip": "." in value or ":" in value, "card": 12 <= digits <= 19, "phone": 6 <= digits <= 15}
+    return [k for k in KINDS if fits[k]]
+
+
 def _context(text: str, start: int, end: int) -> dict:
-    before = text[max(0, start - 60):start].split()
-    return {"start": start, "end": end, "value": text[start:end][:80],
-            "pattern": before[-1].strip(_EDGE).lower() if before else ""}
+    value = text[start:end]
+    return {"start": start, "end": end, "value": value if len(value) <= LONGEST_WORD else sha256(value.encode("utf-8", "replace")).hexdigest(),
+            "patterns": patterns_around(text, start, end)}
 
 
 def _values(text: str) -> Iterator[tuple[int, int]]:
@@ -99,15 +138,16 @@ def _unexplained(text: str, found: list[tuple[str, int, int]]) -> Iterator[dict]
         core = text[start:end].strip(_EDGE)
         if core and not (i < len(taken) and taken[i][0] < end):
             first = text.index(core, start)
-            yield _context(text, first, first + len(core))
+            yield _context(text, first, first + len(core)) | {"fits": _may_be(core)}
 
 
-_CONTEXT = "array<struct<kind:string,start:int,end:int,value:string,pattern:string>>"
+_CONTEXT = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>,fits:array<string>>>"
 
 
 def read_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, the rules' finds (``known``) and, with their contexts, both these and other values (``seen``)."""
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("pattern", pa.string())]))
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("patterns", pa.list_(pa.string())),
+                              ("fits", pa.list_(pa.string()))]))
 
     def work(part):
         known, seen = [], []
@@ -151,24 +191,18 @@ def credible_patterns(seen: DataFrame, rounds: int = 3, credible: float = 0.8, l
     return patterns
 
 
-def _may_be() -> Column:
-    """Whether a value has the rough form of its kind, which a context alone does not show."""
-    digits = F.length(F.regexp_replace("value", "[^0-9]", ""))
-    return (F.when(F.col("kind") == "email", F.col("value").contains("@")).when(F.col("kind") == "ip", F.col("value").rlike("[.:]"))
-            .when(F.col("kind") == "card", digits.between(12, 19)).otherwise(digits.between(6, 15)))
-
-
 def find_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
     """Mark personal data in every text.
 
     Returns one row per input row: ``doc_id``, ``known`` (what the rules find, by
     kind and start) and ``marks`` (these and what credible patterns add, ordered
-    alike). Null texts count as empty; repeated rows are returned as often as given.
+    alike). A value that patterns of several kinds surround gets the kind of the most credible. Null texts count as empty; repeated rows are returned as often as given.
     """
     rows = written(read_texts(docs).withColumn("row", F.monotonically_increasing_id()), "mentions")
-    seen = rows.select("row", F.explode("seen").alias("s")).select("row", "s.*")
+    seen = rows.select("row", F.explode("seen").alias("s")).select("row", "s.*").withColumn("pattern", F.explode("patterns"))
     patterns = credible_patterns(seen, **settings)
-    added = (seen.where("kind is null").drop("kind").join(patterns, "pattern").where(_may_be())
+    added = (seen.where("kind is null").drop("kind").join(patterns, "pattern").where(F.array_contains("fits", F.col("kind")))
+             .groupBy("row", "start", "end").agg(F.min_by("kind", F.struct(-F.col("score"), "kind")).alias("kind"))
              .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added")))
     rank = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
     everything = F.concat("known", F.coalesce("added", F.array().cast(MARKS)))

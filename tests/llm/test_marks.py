@@ -76,6 +76,57 @@ def test_credible_pattern_marks_unknown_values(spark):
     assert [(r.pattern, r.kind) for r in patterns.collect()] == [("card 9", "card")]
 
 
+def test_words_on_both_sides_are_the_context(spark):
+    # Made-up numbers: full ones stand between "line" and "rings", while "line" alone precedes all kinds of numbers.
+    rows = [(i, f"{w} line +1 555 010 {1000 + i} rings {v}") for i, (w, v) in enumerate((f"a{i}", f"b{i}") for i in range(60))]
+    rows += [(100 + i, f"c{i} line 555-020-{1000 + i} fails d{i}") for i in range(60)]
+    rows += [(300, "e line 555-030-7000 rings f"), (301, "g line 555-030-8000 h i")]
+    found = {r.doc_id: r.marks for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(m.kind, m.start, m.end) for m in found[300]] == [("phone", 7, 19)]
+    assert found[301] == [] and not any(found[100 + i] for i in range(60))
+
+
+def test_patterns_around_values():
+    text = "(Write) to: \"bob@x.org\" - or   CALL"
+    start = text.index("bob")
+    assert personal_data.patterns_around(text, start, start + 9) == ["write to _", "to _ or", "_ or call"]
+    assert personal_data.patterns_around("7", 0, 1) == personal_data.patterns_around("a 7", 2, 3) == []
+    assert personal_data.patterns_around("x " + "y" * 200 + " 7 a b", 203, 204) == ["_ a b"]
+
+
+def plain_patterns(seen, rounds=3, credible=0.8, least=5):
+    links = {}
+    for kind, value, pattern in seen:
+        links[pattern, value] = min(filter(None, (kind, links.get((pattern, value)))), default=None)
+    learned, patterns = {}, {}
+    for _ in range(rounds):
+        patterns = {}
+        for pattern in {p for p, _ in links}:
+            values = [(k, 1.0) if k else learned.get(v, (None, 0.0)) for (p, v), k in links.items() if p == pattern]
+            scores = [(-sum(s for k, s in values if k == kind) / (len(values) + 0.5), kind) for kind in personal_data.KINDS
+                      if sum(k == kind for k, _ in values) >= least]
+            if scores and -min(scores)[0] >= credible:
+                patterns[pattern] = min(scores)[1], -min(scores)[0]
+        wrong = {}
+        for (p, v), k in links.items():
+            if k is None and p in patterns:
+                kind, score = patterns[p]
+                wrong[v, kind] = wrong.get((v, kind), 1.0) * (1 - min(score, 0.999))
+        learned = {}
+        for (v, kind), w in sorted(wrong.items(), key=lambda e: (e[1], e[0][1])):
+            learned.setdefault(v, (kind, 1 - w))
+    return patterns
+
+
+def test_pattern_scores_equal_plain_ones(spark):
+    rng = random.Random(6)
+    seen = [(k, f"v{rng.randrange(60)}", f"p{p}") for p in range(12) for _ in range(40)
+            for k in [rng.choice(["card" if p % 3 else "phone"] * 2 + [None]) if rng.random() < 0.97 else "ip"]]
+    got = personal_data.credible_patterns(spark.createDataFrame(seen, "kind string, value string, pattern string"), credible=0.7)
+    want = plain_patterns(seen, credible=0.7)
+    assert want and {r.pattern: (r.kind, round(r.score, 9)) for r in got.collect()} == {p: (k, round(s, 9)) for p, (k, s) in want.items()}
+
+
 def test_tagger_learns_the_look_of_secrets(spark):
     # Made-up credentials: long mixed strings after "token =", and the same kind of string after another sign.
     random.seed(9)
