@@ -67,6 +67,13 @@ def test_chain_is_the_best_of_all_orders():
         assert sorted(m for c in passages.chain(matches) for m in c) == matches
 
 
+def test_chains_far_apart_in_either_text_are_aligned_apart():
+    far = 2 * passages.MARGIN + 1
+    a, b, c, d = [(0, 0), (30, 40)], [(90, 90)], [(100, far + 90)], [(far + 200, far + 95)]
+    assert sorted(passages.near_chains([b, a, d, c])) == sorted([[b, a], [d], [c]])
+    assert list(passages.near_chains([])) == []
+
+
 def test_repeated_passages(spark):
     shared = _words("shared", 80)
     edited = shared[:30] + ["changed"] + shared[31:55] + shared[56:]
