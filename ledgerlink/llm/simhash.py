@@ -90,7 +90,8 @@ def near_links(prints: DataFrame, max_distance: int = 3, crowded: int = CROWDED)
                                      .select("half", "value"), "crowded"))
     where = ["half", "value"]
     table = index.join(full, where, "left_anti").select(*where, F.col("fingerprint").alias("b"))
-    pairs = (probes.join(full, where, "left_anti").join(table, where)
+    # Both sides hold many rows per fingerprint, which their size on disk doesn't show: neither may be broadcast.
+    pairs = (probes.join(full, where, "left_anti").join(table.hint("merge"), where)
              .where((F.col("fingerprint") != F.col("b")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("b"))) <= max_distance))
              .select(F.col("fingerprint").alias("a"), "b"))
 

@@ -66,6 +66,13 @@ def test_crowded_halves_lose_no_link(spark, crowded):
     assert {v: found.get(v, v) for v in signed} == expected
 
 
+def test_neighbours_are_not_broadcast(spark):
+    """A file of a few MB holds fingerprints whose neighbours take a hundred times the memory."""
+    links = simhash.near_links(spark.range(1000).selectExpr("xxhash64(id) fingerprint"))
+    joins = re.findall(r"(\w+Join) \[half#\d+, value#\d+L\], \[half#\d+, value#\d+L\], Inner", links._jdf.queryExecution().executedPlan().toString())
+    assert "SortMergeJoin" in joins
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3), (3, 4), (4, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
