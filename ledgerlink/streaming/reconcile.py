@@ -19,6 +19,7 @@ partitions again; progress lives in the streaming checkpoint and the staging fol
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,23 @@ class StreamReconciler:
 
     # Batch logic ---------------------------------------------------------------
     def _stage(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows and the load dates that it delivered.
+
+        The batch is read once per feed and not cached: a cached part holds all that a task read, decoded.
+        """
+        noted = []
         for feed, col in (("postings", "p"), ("cards", "c")):
+            folder = os.path.join(self.staging, feed)
             rows = batch.where(F.col("feed") == feed).select(f"{col}.*").withColumn("batch_id", F.lit(batch_id))
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", "due_dt").parquet(os.path.join(self.staging, feed)))
-        (batch.select("feed", "due_dt").distinct().withColumn("batch_id", F.lit(batch_id)).coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.progress))
+             .partitionBy("batch_id", "due_dt").parquet(folder))
+            staged = L.Sink(f"{folder}/batch_id={batch_id}").read(self.spark)
+            if staged is not None:
+                noted.append(staged.select(F.lit(feed).alias("feed"), F.col("due_dt").cast("date").alias("due_dt")).distinct())
+        if noted:
+            (reduce(DataFrame.union, noted).withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(self.progress))
 
     def deliveries(self) -> dict[str, dict]:
         """Per feed, the batches that delivered each load date: a few values per batch and date."""
@@ -116,11 +127,7 @@ class StreamReconciler:
         return closing
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._stage(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self._stage(batch, batch_id)
         self.close()
 
     def start(self, available_now: bool = True, max_files_per_trigger: int | None = None):
