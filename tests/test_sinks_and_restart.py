@@ -292,3 +292,13 @@ def test_stream_keeps_rows_that_arrive_after_their_date_was_closed(spark, sf001,
     assert same(L.read_ledger(spark, rec.ledger_path), jobs.reconcile_backfill(spark, sf001))
     assert same(L.read_audit(spark, rec.audit_path), jobs.outcome_counts_by_date(spark, sf001))
     assert rec.close(input_ended=True) == []
+
+
+def test_streamed_batches_are_not_cached(spark, sf001, tmp_path, monkeypatch):
+    """A cached part of a batch would hold all that one task read, decoded."""
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda self, *_: cached.append(self) or self)
+    rec = StreamReconciler(spark, sf001, str(tmp_path / "work"))
+    rec.run_to_end()
+    assert not cached
+    assert set(rec.deliveries()["cards"]) == {r.due_dt for r in spark.read.parquet(f"{sf001}/card_trx.parquet").select("due_dt").distinct().collect()}
