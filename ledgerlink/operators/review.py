@@ -16,9 +16,11 @@ from ledgerlink import schemas as S
 from ledgerlink.functions import text as X
 from ledgerlink.operators.candidates import AMOUNT
 from ledgerlink.operators.matching import location_tests, prefixed
-from ledgerlink.session import written
+from ledgerlink.session import bounded_broadcast, written
 
 G_DESCRIPTOR = ["g_" + c for c in S.DESCRIPTOR]
+# Postings and groups of a busy account meet in blocks of so many.
+BLOCK = 2000
 
 
 def with_match_fields(rows: DataFrame) -> DataFrame:
@@ -63,16 +65,37 @@ def pass2_pairs(eligible_rows: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.select("crnt_acct_trx_key", "n1", "n2", *G_DESCRIPTOR, "g_sum_amount")
 
 
-def pass3_pairs(eligible_rows: DataFrame, groups: DataFrame) -> DataFrame:
+def pass3_pairs(eligible_rows: DataFrame, groups: DataFrame, block: int = BLOCK) -> DataFrame:
     """Each eligible posting row left by passes 1 and 2 with every amount group of its account.
 
     The output grows with postings times groups per account: a review view, not
-    part of the ledger plan (which reduces pass 3 to one row per account).
+    part of the ledger plan (which reduces pass 3 to one row per account). Postings and
+    groups of a busy account are dealt into blocks of about ``block``, and every two blocks
+    meet on their own, so no task lists all pairs of an account.
     """
-    left = eligible_rows.where((F.col("n1") != 1) & (F.col("n2") != 1))
-    g = prefixed(groups, "g_")
-    cond = (F.col("due_dt") == F.col("g_due_dt")) & (F.col("acct_key") == F.col("g_acct_key"))
-    return left.join(g, cond, "left").select("crnt_acct_trx_key", *G_DESCRIPTOR, "g_" + AMOUNT)
+    where = ["due_dt", "acct_key"]
+    left = written(eligible_rows.where((F.col("n1") != 1) & (F.col("n2") != 1)).select("crnt_acct_trx_key", *where), "left")
+    g = written(groups.select("due_dt", *[F.col(c).alias("g_" + c) for c in [*S.DESCRIPTOR, AMOUNT]], F.col("acct_key")), "groups")
+    n, m = F.col("n"), F.col("m")
+    sizes = written(left.groupBy(*where).agg(F.count(F.lit(1)).alias("n"))
+                    .join(g.groupBy(*where).agg(F.count(F.lit(1)).alias("m")), where), "sizes")
+    total = sizes.agg(F.sum(n * m)).first()[0] or 0
+    # Pairs take far more room than what they are made of, so their number decides how many tasks list them.
+    tasks = 1 + (total + left.count() + g.count()) // block**2
+    busy = bounded_broadcast(sizes.where(n * m > block**2).select(*where, F.ceil(n / block).alias("n"), F.ceil(m / block).alias("m")))
+
+    def dealt(rows, own, other, by):
+        """Rows of busy accounts with their block, once for each block of the other side."""
+        number = {own: F.pmod(F.xxhash64(*by), F.col(own)), other: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))}
+        return (rows.join(busy, where).select(*rows.columns, *[number[c].alias(f"{c}_block") for c in ("n", "m")])
+                .repartition(tasks, *where, "n_block", "m_block"))
+
+    out = ["crnt_acct_trx_key", *G_DESCRIPTOR, "g_" + AMOUNT]
+    ordinary = (left.join(busy, where, "left_anti").repartition(tasks, *where)
+                .join(g.join(busy, where, "left_anti").repartition(tasks, *where).hint("merge"), where, "left"))
+    met = dealt(left, "n", "m", ["crnt_acct_trx_key"]).join(
+        dealt(g, "m", "n", [*G_DESCRIPTOR, "g_" + AMOUNT]).hint("merge"), [*where, "n_block", "m_block"])
+    return ordinary.select(*out).union(met.select(*out))
 
 
 def candidate_counts(eligible_rows: DataFrame) -> DataFrame:
