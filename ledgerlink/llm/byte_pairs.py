@@ -19,6 +19,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ LATIN_WORDS = r" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S
 # Other scripts, separators, and small digits and fractions, which the two patterns see differently.
 NOT_LATIN = r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]"
 # Remembered answers to "do these neighbours stay apart?", at most.
-MOST_PAIRS = 300_000
+MOST_PAIRS = 100_000
+# Token ids that are decoded at once; a longer text stands alone.
+IDS_AT_ONCE = 500_000
 UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges")
 
 
@@ -213,7 +216,7 @@ class Encoder:
     Up to about ``most_words`` encodings are remembered; the trie, which only new words need, starts anew beyond ``most_nodes``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, most_words: int = 500_000, most_nodes: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, most_words: int = 150_000, most_nodes: int = 100_000):
         self.trie, self.most_words, self.most_nodes = Trie(vocabulary), most_words, most_nodes
         self.any_words, self.latin_words = regex.compile(WORDS).findall, re.compile(LATIN_WORDS).findall
         self.not_latin = re.compile(NOT_LATIN).search
@@ -304,8 +307,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def work(batches):
         for batch in batches:
-            texts = [b"".join([spelled.get(i, b"") for i in ids.values.to_numpy().tolist()]).decode(errors="replace") for ids in batch.column("ids")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": pa.array(texts, pa.string())})
+            ends, row = np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy(), dtype=np.int64), 0
+            while row < batch.num_rows:
+                end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + IDS_AT_ONCE, "right")))
+                part = batch.slice(row, end - row)
+                texts = [b"".join([spelled.get(i, b"") for i in ids.values.to_numpy().tolist()]).decode(errors="replace") for ids in part.column("ids")]
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": pa.array(texts, pa.string())})
+                row = end
 
     ids = F.coalesce("ids", F.array().cast("array<int>"))
     return encoded.select("doc_id", ids.alias("ids")).mapInArrow(work, "doc_id long, ids array<int>, text string")

@@ -92,3 +92,13 @@ def test_digests_of_documents(spark, sf001, library):
         assert (row.n_tokens, row.ids_sha256) == (len(ids), sha(",".join(map(str, ids))))
         assert row.decoded_sha256 == sha(library.decode(ids, skip_special_tokens=False))
     assert not texts
+
+
+def test_texts_decode_in_bounded_parts(spark, vocabulary, monkeypatch):
+    """Long columns of ids are decoded part by part, and each text stays whole."""
+    monkeypatch.setattr(byte_pairs, "IDS_AT_ONCE", 3)
+    a, b = (vocabulary.tokens.index(t) for t in (b"a", b"b"))
+    given = [[a], [], [b, a, b, a, b], [a, a], [b], None]
+    rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(given)], "doc_id long, ids array<int>").coalesce(1)
+    found = byte_pairs.decode(rows, vocabulary)
+    assert [r.text for r in found.orderBy("doc_id").collect()] == ["a", "", "babab", "aa", "b", ""]
