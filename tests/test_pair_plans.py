@@ -1,9 +1,11 @@
 """Pairs of postings and candidates are made where they are used, not shuffled."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from ledgerlink import jobs
-from ledgerlink.operators import review, scoring
+from ledgerlink.operators import evidence, review, scoring
 
 
 def test_tied_pairs_are_not_deduplicated_after_their_join(spark, sf001):
@@ -24,3 +26,10 @@ def test_pairs_of_a_busy_account_are_listed_by_several_tasks(spark):
     expected = [(k, m) for k, a in postings for b, m in groups if a == b] + [(60, None)]
     assert sorted(((r[0], r[1]) for r in found), key=str) == sorted(expected, key=str)
     assert len({r.task for r in found if r[0] < 40}) > 5
+
+
+def test_only_pairs_that_can_meet_twice_are_shuffled(spark, sf001):
+    plan = jobs.plan_for(spark, sf001)
+    counts = evidence.evidence_counts(evidence.posting_rows(plan.card_postings), evidence.card_rows(plan.inputs["cards"]))
+    text = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[p_kind[^\n]*\n[ :+|-]*Union", text)
