@@ -35,7 +35,7 @@ LATIN_WORDS = r" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S
 # Other scripts, separators, and small digits and fractions, which the two patterns see differently.
 NOT_LATIN = r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]"
 # Remembered answers to "do these neighbours stay apart?", at most.
-MOST_PAIRS = 100_000
+MOST_PAIRS = 170_000
 # Token ids that are decoded at once; a longer text stands alone.
 IDS_AT_ONCE = 500_000
 UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback", "ignore_merges")
@@ -169,22 +169,38 @@ class Trie:
 
     def insert(self, word: bytes) -> int:
         """The node of ``word``. Beginnings that are new get their state from those above them."""
-        following, token, ids, stay_apart = self.next, self.token, self.ids, self.borders.stay_apart
-        node, path, start = 0, [0], 0
-        for end, byte in enumerate(word, 1):
-            step = node << 8 | byte
-            node = following.get(step)
-            if node is None:
-                # Only one token fits. It mostly starts where the last one did, or a little later.
-                for start in (*range(start, end), *range(start - 1, max(0, end - self.longest) - 1, -1)):
-                    last = ids.get(word[start:end])
-                    if last is not None and (not start or stay_apart(token[path[start]], last)):
+        following, token, before, ids = self.next, self.token, self.before, self.ids
+        apart, stay_apart = self.borders.apart, self.borders.stay_apart
+        node, path = 0, [0]
+        for byte in word:
+            known = following.get(node << 8 | byte)
+            if known is None:
+                break
+            node = known
+            path.append(node)
+        start = path.index(before[node])
+        # What continues a new beginning is new too.
+        for end in range(len(path), len(word) + 1):
+            # Only one token fits. It mostly starts where the last one did, or a little later.
+            at = start
+            while True:
+                last = ids.get(word[at:end])
+                if last is not None:
+                    if not at:
+                        break
+                    left = token[path[at]]
+                    fits = apart.get(left << 32 | last)
+                    if fits or fits is None and stay_apart(left, last):
                         break
-                else:
+                at += 1
+                if at == end:
+                    at = min(start, max(0, end - self.longest))
+                if at == start:
                     raise ValueError("the vocabulary lacks a byte")
-                node = following[step] = len(token)
-                token.append(last)
-                self.before.append(path[start])
+            start = at
+            following[node << 8 | word[end - 1]] = node = len(token)
+            token.append(last)
+            before.append(path[start])
             path.append(node)
         return node
 
@@ -297,22 +313,37 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_texts(docs, work, "doc_id long, ids array<int>")
 
 
+def spell(ids: pa.ListArray, spelled: pa.BinaryArray) -> pa.Array:
+    """The text of every list of token ids; ``spelled`` holds each token's bytes and, for unknown ids, no bytes at its end."""
+    flat, unknown = ids.flatten().to_numpy(), len(spelled) - 1
+    taken = spelled.take(pa.array(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+    _, offsets, data = taken.buffers()
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).to_numpy(), dtype=np.int64)))
+    cuts = pa.py_buffer(np.frombuffer(offsets, dtype=np.int32)[ends] if len(flat) else np.zeros(len(ends), dtype=np.int32))
+    texts = pa.StringArray.from_buffers(len(ids), cuts, data or pa.py_buffer(b""))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:  # bytes that are no UTF-8
+        return pa.array([t.decode(errors="replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+    return texts
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``text``, spelled by the token ids in ``ids``, to ``doc_id`` and ``ids``.
 
     Null ids give an empty text, unknown ids nothing, and bytes that are no UTF-8 become replacement characters.
     """
 
-    spelled = dict(enumerate(vocabulary.tokens))
+    tokens = vocabulary.tokens
 
     def work(batches):
+        spelled = pa.array([*tokens, b""], pa.binary())
         for batch in batches:
             ends, row = np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy(), dtype=np.int64), 0
             while row < batch.num_rows:
                 end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + IDS_AT_ONCE, "right")))
                 part = batch.slice(row, end - row)
-                texts = [b"".join([spelled.get(i, b"") for i in ids.values.to_numpy().tolist()]).decode(errors="replace") for ids in part.column("ids")]
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": pa.array(texts, pa.string())})
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": spell(part.column("ids"), spelled)})
                 row = end
 
     ids = F.coalesce("ids", F.array().cast("array<int>"))

@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -102,3 +103,18 @@ def test_texts_decode_in_bounded_parts(spark, vocabulary, monkeypatch):
     rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(given)], "doc_id long, ids array<int>").coalesce(1)
     found = byte_pairs.decode(rows, vocabulary)
     assert [r.text for r in found.orderBy("doc_id").collect()] == ["a", "", "babab", "aa", "b", ""]
+
+
+def test_spelling_takes_all_lists_at_once(vocabulary):
+    """Made-up ids: an unknown one, half of a letter at the end of a text, and lists that start within a column."""
+    spelled = pa.array([*vocabulary.tokens, b""], pa.binary())
+    half = vocabulary.ids["é".encode()[:1]]
+    ids = pa.array([[vocabulary.ids[b"a"]], [], [vocabulary.ids[b"b"], -1, len(vocabulary.tokens) + 9], [half], [vocabulary.ids[b"c"]]], pa.list_(pa.int32()))
+    assert byte_pairs.spell(ids, spelled).to_pylist() == ["a", "", "b", "\ufffd", "c"]
+    assert byte_pairs.spell(ids.slice(1, 2), spelled).to_pylist() == ["", "b"]
+
+
+def test_nodes_are_shared_by_common_beginnings(vocabulary):
+    trie = byte_pairs.Trie(vocabulary)
+    assert [trie.insert(w) for w in (b"", b"abc", b"abd", b"ab", b"abc")] == [0, 3, 4, 2, 3]
+    assert len(trie.token) == 5
