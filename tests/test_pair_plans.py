@@ -14,6 +14,13 @@ def test_tied_pairs_are_not_deduplicated_after_their_join(spark, sf001):
     assert "Aggregate" not in text[:text.index("Join")]
 
 
+def test_scoring_groups_cards_once(spark, sf001):
+    """Groups come with their evidence, so neither they nor the resolved postings go back to the card rows."""
+    plan, groups, totals = jobs._scoring_inputs(spark, sf001)
+    for df in (groups, totals, plan.eligible_rows):
+        assert df.inputFiles() and not any("card_trx" in f for f in df.inputFiles())
+
+
 def test_pairs_of_a_busy_account_are_listed_by_several_tasks(spark):
     """Made-up postings and card groups: account 1 is busy, 2 has one pair, 3 has no group."""
     postings = [(k, 1) for k in range(40)] + [(7, 1), (50, 2), (60, 3)]
