@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -130,6 +131,25 @@ def test_partial_quotes_do_not_hide_a_whole_passage(spark):
     assert [(r.doc_id, r.source_id, r.words) for r in passages.repeated_passages(docs).collect()] == [(11, 10, 90)]
 
 
+def test_short_quotes_do_not_hide_edited_copies(spark):
+    shared = _words("copy", 60)
+    edited = [f"new{i}" if i == 30 else w for i, w in enumerate(shared)]
+    rows = [(i + side, _words(i + side, 30) + shared[i:i + 48] + _words(-i - side, 30)) for i in range(13) for side in (1, 200)]
+    rows += [(100, _words(100, 30) + shared + _words(-100, 30)), (101, _words(101, 30) + edited + _words(-101, 30))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    assert [(r.doc_id, r.source_id, r.words) for r in passages.repeated_passages(docs).collect()] == [(101, 100, 60)]
+
+
+def test_places_alike_are_connected():
+    sure = {(0, 3), (3, 1), (2, 4)}
+    maybe = {(0, 1), (1, 2), (4, 5)}
+
+    def alike(at, others):
+        return tuple(np.array([(at, o) in kind or (o, at) in kind for o in others]) for kind in (sure, maybe))
+
+    assert sorted(map(tuple, passages.linked(6, alike).T.tolist())) == [(0, 3), (1, 2), (2, 4), (3, 1), (4, 5)]
+
+
 def test_passage_held_by_many_documents_gives_few_rows(spark):
     shared = " ".join(_words("many", 70))
     docs = spark.createDataFrame([(i, " ".join(_words(i, 30)) + " " + shared) for i in range(200)], "doc_id long, text string")
